@@ -108,17 +108,25 @@ def milestones(innings: DataFrame) -> DataFrame:
     )
 
 
-def form_order(player_col: str) -> list[F.Column]:
+# Columns that break ties left by (date, match, innings, name): rows that
+# repeat an innings with different match fields still get one fixed order.
+TIE_BREAKERS = ["season", "team_batting", "team_home", "team_away", "match_winner", "venue"]
+
+
+def form_order(player_col: str, tie_breakers: list[str]) -> list[F.Column]:
     """Innings order inside a player id: date (unknown dates first), then
-    match, innings and name, so equal dates never tie."""
-    return [F.col("match_date").asc_nulls_first(), F.col("match_id"), F.col("innings_number"), F.col(player_col)]
+    match, innings and name, then the remaining innings columns."""
+    keys = ["match_id", "innings_number", player_col] + tie_breakers
+    return [F.col("match_date").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
 
 
-def rolling_with_rank(id_col: str, player_col: str, metrics: dict[str, str], rows: int) -> list[F.Column]:
+def rolling_with_rank(
+    id_col: str, player_col: str, metrics: dict[str, str], rows: int, tie_breakers: list[str] = TIE_BREAKERS
+) -> list[F.Column]:
     """Rolling means over the current and previous ``rows - 1`` innings, and
     match_rank counting back from the latest innings.  Both use the same
     partition and order, so Spark sorts each player's innings once."""
-    ordered = Window.partitionBy(id_col).orderBy(*form_order(player_col))
+    ordered = Window.partitionBy(id_col).orderBy(*form_order(player_col, tie_breakers))
     frame = ordered.rowsBetween(-(rows - 1), Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = [F.round(F.avg(src).over(frame), 2).alias(name) for name, src in metrics.items()]
@@ -201,11 +209,12 @@ def career_core(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> Da
     registry columns, for batters with at least ``min_batter_innings``.
 
     Totals, the strike-rate distribution and milestones share one grouping
-    key, so they come from one aggregation instead of three joined ones.  A
-    null batter id joins nothing in the per-player side tables, so its
-    distribution, milestone and form columns are null.
+    key, so they come from one aggregation instead of three joined ones.
+    The per-player side tables match on (name, id) with plain equality, so a
+    null id or name matches nothing and those columns are null; form matches
+    on the id alone.
     """
-    has_id = F.col("batter_id").isNotNull()
+    has_id = F.col("batter_id").isNotNull() & F.col("batter").isNotNull()
     per_player = innings.groupBy(*PLAYER).agg(
         F.countDistinct("match_id").alias("matches"),
         F.countDistinct("match_id", "innings_number").alias("innings"),

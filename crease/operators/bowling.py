@@ -26,6 +26,7 @@ INNINGS_KEYS = [
     "venue",
 ]
 PLAYER = ["bowler", "bowler_id"]
+TIE_BREAKERS = ["season", "team_home", "team_away", "venue"]
 
 
 def _ball_counts() -> list[F.Column]:
@@ -72,7 +73,7 @@ def rolling_form(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> D
         "innings_number",
         "match_date",
         "economy",
-        *rolling_with_rank("bowler_id", "bowler", {"rolling_avg_economy": "economy"}, t.rolling_rows),
+        *rolling_with_rank("bowler_id", "bowler", {"rolling_avg_economy": "economy"}, t.rolling_rows, TIE_BREAKERS),
     )
 
 
@@ -122,7 +123,7 @@ def career_core(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> Da
     """Career bowling table without registry columns, for bowlers with at
     least ``min_bowler_balls`` legal balls.  Counts add up from the innings
     rows, so totals and the economy distribution come from one aggregation."""
-    has_id = F.col("bowler_id").isNotNull()
+    has_id = F.col("bowler_id").isNotNull() & F.col("bowler").isNotNull()
     per_player = innings.groupBy(*PLAYER).agg(
         F.countDistinct("match_id").alias("matches"),
         F.countDistinct("match_id", "innings_number").alias("innings_bowled"),

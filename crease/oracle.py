@@ -1,7 +1,54 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can
-state, keyed by query name.  The tests run each text over the same Parquet
-tables, registered as views under their table names, and compare results."""
+"""Reference SQL (DuckDB dialect) keyed by query name.
+
+Only queries whose whole result plain SQL states are listed; queries that
+stamp the run time (checked_at, run_ts, reference_time) or pick values by
+approximation are left out.  The texts live beside the code they check.
+"""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from crease.operators import reference_sql as r
+
+ORACLE_SQL: dict[str, str] = {
+    "silver_enrich": r.SILVER_ENRICH_SQL,
+    "silver_phase_distribution": r.SILVER_PHASE_DISTRIBUTION_SQL,
+    "gold_batter_by_match": r.GOLD_BATTER_BY_MATCH_SQL,
+    "batter_match_distribution": r.BATTER_MATCH_DISTRIBUTION_SQL,
+    "innings_milestones": r.INNINGS_MILESTONES_SQL,
+    "form_rolling_batter": r.FORM_ROLLING_BATTER_SQL,
+    "recent_form_batter": r.RECENT_FORM_BATTER_SQL,
+    "gold_batter_career": r.GOLD_BATTER_CAREER_SQL,
+    "gold_batter_by_phase": r.GOLD_BATTER_BY_PHASE_SQL,
+    "gold_phase_momentum": r.GOLD_PHASE_MOMENTUM_SQL,
+    "gold_matchup": r.GOLD_MATCHUP_SQL,
+    "gold_bowler_by_match": r.GOLD_BOWLER_BY_MATCH_SQL,
+    "bowler_match_distribution": r.BOWLER_MATCH_DISTRIBUTION_SQL,
+    "form_rolling_bowler": r.FORM_ROLLING_BOWLER_SQL,
+    "recent_form_bowler": r.RECENT_FORM_BOWLER_SQL,
+    "gold_bowler_career": r.GOLD_BOWLER_CAREER_SQL,
+    "gold_bowler_by_phase": r.GOLD_BOWLER_BY_PHASE_SQL,
+    "narrate_parse_replies": r.NARRATE_PARSE_REPLIES_SQL,
+    "anomaly_flag_counts": r.ANOMALY_FLAG_COUNTS_SQL,
+    "innings_totals": r.INNINGS_TOTALS_SQL,
+    "venue_scoring_profile": r.VENUE_SCORING_PROFILE_SQL,
+    "event_season_summary": r.EVENT_SEASON_SUMMARY_SQL,
+    "toss_decision_outcome": r.TOSS_DECISION_OUTCOME_SQL,
+    "partnership_runs": r.PARTNERSHIP_RUNS_SQL,
+    "duplicate_load_report": r.DUPLICATE_LOAD_REPORT_SQL,
+    "bronze_table_profile": r.BRONZE_TABLE_PROFILE_SQL,
+    "batter_vs_team_split": r.BATTER_VS_TEAM_SPLIT_SQL,
+    "bowler_wicket_kinds": r.BOWLER_WICKET_KINDS_SQL,
+    "bowler_opponent_by_match": r.BOWLER_OPPONENT_BY_MATCH_SQL,
+    "registry_coverage": r.REGISTRY_COVERAGE_SQL,
+    "action_decision_distribution": r.ACTION_DECISION_DISTRIBUTION_SQL,
+    "action_history_by_player": r.ACTION_HISTORY_BY_PLAYER_SQL,
+    "action_log_latest_run": r.ACTION_LOG_LATEST_RUN_SQL,
+    "dash_recent_alerts": r.DASH_RECENT_ALERTS_SQL,
+}
+
+# Queries whose SQL needs the run timestamp variable (tests set it explicitly).
+RUN_TS_SQL: dict[str, str] = {
+    "gold_anomaly_feed": r.GOLD_ANOMALY_FEED_SQL,
+    "anomaly_batter_scores": r.ANOMALY_BATTER_SCORES_SQL,
+    "anomaly_bowler_scores": r.ANOMALY_BOWLER_SCORES_SQL,
+}
