@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from crease import config
 from crease.operators import anomaly, audit, batting, bowling, narration, profiles, quality, silver
-from crease.plans import serving
+from crease.plans import refresh, serving
 from crease.plans.gold import Gold
 from crease.sources import documents
 from crease.sources.tables import Inputs
+from crease.streaming import ingest
 
 
 def _gold(spark: SparkSession, base_dir: str, run_ts: str | None = None, thresholds: config.Thresholds = config.DEFAULT) -> Gold:
@@ -442,3 +443,26 @@ def ingest_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def bronze_upsert_match_files(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return documents.upsert(i.deliveries, i.match_files)
+
+
+# ---------------------------------------------------------------- whole runs and streams
+
+
+def full_refresh_run(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Merge, enrich, build every gold table and log 38 quality checks."""
+    return refresh.full_refresh_run(spark, base_dir, run_ts)
+
+
+def export_gold_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the gold tables and narratives as CSV folders; rows per table."""
+    return refresh.export_gold_csv(spark, base_dir)
+
+
+def stream_ingest_match_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing files as a restartable stream on top of the delivery table."""
+    return ingest.stream_ingest_match_files(spark, base_dir)
+
+
+def stream_batter_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live career batting totals per batter id from a delivery stream."""
+    return ingest.stream_batter_running_totals(spark, base_dir)
