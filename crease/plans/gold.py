@@ -4,8 +4,15 @@
 deliveries, the innings rollups from silver, careers from the innings rows,
 deviation scores from careers and recent form, and narratives from the feed
 and the model replies.  Each table is built once per object and shared by
-everything downstream, so a job that needs several tables plans them
-together and Spark can reuse exchanges between them.
+everything downstream.
+
+Several gold tables read silver and the innings rollups more than once
+(totals, rolling form and recent form each need the innings rows).  Because
+each consumer prunes different columns, Spark cannot reuse one exchange for
+all of them and would rebuild silver per consumer.  With ``stage_dir`` set,
+silver and the two innings tables are written once as Parquet under that
+folder and read back, which also cuts the lineage so a lost executor re-reads
+a stored table instead of recomputing from the raw deliveries.
 """
 
 from __future__ import annotations
@@ -32,11 +39,21 @@ class Gold:
         run_ts: str | None = None,
         thresholds: config.Thresholds = config.DEFAULT,
         deliveries: DataFrame | None = None,
+        stage_dir: str | None = None,
     ):
         self.inputs = inputs
         self.run_ts = run_ts or now_text()
         self.t = thresholds
         self._deliveries = deliveries
+        self.stage_dir = stage_dir
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under the stage folder and read it back."""
+        if self.stage_dir is None:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.inputs.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -44,11 +61,11 @@ class Gold:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver.enrich(self.deliveries, self.t)
+        return self._stage("silver", silver.enrich(self.deliveries, self.t))
 
     @cached_property
     def batter_innings(self) -> DataFrame:
-        return batting.innings_rows(self.silver)
+        return self._stage("batter_innings", batting.innings_rows(self.silver))
 
     @cached_property
     def batter_by_match(self) -> DataFrame:
@@ -72,7 +89,7 @@ class Gold:
 
     @cached_property
     def bowler_by_match(self) -> DataFrame:
-        return bowling.by_match(self.silver)
+        return self._stage("bowler_innings", bowling.by_match(self.silver))
 
     @cached_property
     def bowler_career(self) -> DataFrame:

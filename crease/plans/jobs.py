@@ -18,15 +18,22 @@ from crease import config
 from crease.operators import anomaly, audit, batting, bowling, narration, profiles, quality, silver
 from crease.plans import refresh, serving
 from crease.plans.gold import Gold
-from crease.sources import documents
+from crease.sources import documents, sinks
 from crease.sources.tables import Inputs
 from crease.streaming import ingest
 
 
 def _gold(spark: SparkSession, base_dir: str, run_ts: str | None = None, thresholds: config.Thresholds = config.DEFAULT) -> Gold:
+    """Gold tables built straight from the inputs (one consumer of silver)."""
     return Gold(Inputs(spark, base_dir), run_ts, thresholds)
 
 
+def _staged(spark: SparkSession, base_dir: str, run_ts: str | None = None, thresholds: config.Thresholds = config.DEFAULT) -> Gold:
+    """Gold tables over silver and innings rollups written once under the
+    shared folder, for queries that read them several times."""
+    return Gold(Inputs(spark, base_dir), run_ts, thresholds, stage_dir=sinks.new_run_dir(spark, "stage"))
+
+
 # ---------------------------------------------------------------- silver
 
 
@@ -63,7 +70,7 @@ def form_rolling_batter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_batter_career(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _gold(spark, base_dir).batter_career
+    return _staged(spark, base_dir).batter_career
 
 
 def gold_batter_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +109,7 @@ def form_rolling_bowler(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_bowler_career(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _gold(spark, base_dir).bowler_career
+    return _staged(spark, base_dir).bowler_career
 
 
 def gold_bowler_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +133,7 @@ def bowler_wicket_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_registry_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry keys of every career batter and bowler, one row each."""
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     cols = ["unique_name", "key_cricinfo", "key_cricketarchive", "cricinfo_url"]
     bat = g.batter_career.select(F.lit("batter").alias("entity_type"), F.col("batter").alias("player"), F.col("batter_id").alias("player_id"), *cols)
     bowl = g.bowler_career.select(F.lit("bowler").alias("entity_type"), F.col("bowler").alias("player"), F.col("bowler_id").alias("player_id"), *cols)
@@ -134,7 +141,7 @@ def gold_registry_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def registry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return profiles.registry_coverage(g.silver, g.inputs.registry)
 
 
@@ -142,49 +149,49 @@ def registry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomaly_batter_scores(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _gold(spark, base_dir, run_ts).batter_scores
+    return _staged(spark, base_dir, run_ts).batter_scores
 
 
 def anomaly_bowler_scores(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _gold(spark, base_dir, run_ts).bowler_scores
+    return _staged(spark, base_dir, run_ts).bowler_scores
 
 
 def gold_anomaly_feed(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _gold(spark, base_dir, run_ts).anomaly_feed
+    return _staged(spark, base_dir, run_ts).anomaly_feed
 
 
 def anomaly_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomaly.flag_counts(_gold(spark, base_dir).anomaly_feed)
+    return anomaly.flag_counts(_staged(spark, base_dir).anomaly_feed)
 
 
 # ---------------------------------------------------------------- narration and routing
 
 
 def narrate_parse_replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _gold(spark, base_dir).narratives
+    return _staged(spark, base_dir).narratives
 
 
 def reply_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return narration.reply_coverage(narration.narrate_with_reply(g.anomaly_feed, g.inputs.model_replies))
 
 
 def route_actions(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _gold(spark, base_dir, run_ts).actions
+    return _staged(spark, base_dir, run_ts).actions
 
 
 def route_alerts(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir, run_ts)
+    g = _staged(spark, base_dir, run_ts)
     return narration.routed(g.narratives, "ALERT", g.run_ts, g.t)
 
 
 def route_watchlist(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir, run_ts)
+    g = _staged(spark, base_dir, run_ts)
     return narration.routed(g.narratives, "WATCHLIST", g.run_ts, g.t)
 
 
 def route_run_summary(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir, run_ts)
+    g = _staged(spark, base_dir, run_ts)
     return narration.run_summary(g.actions, g.run_ts)
 
 
@@ -224,12 +231,12 @@ def bronze_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None
 
 
 def silver_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir, run_ts)
+    g = _staged(spark, base_dir, run_ts)
     return quality.silver_checks(g.silver, g.deliveries, g.run_ts)
 
 
 def gold_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir, run_ts)
+    g = _staged(spark, base_dir, run_ts)
     return quality.gold_checks(
         g.batter_career,
         g.bowler_career,
@@ -290,19 +297,19 @@ def approx_match_sr_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dash_batter_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_batter_kpis(_gold(spark, base_dir).batter_career)
+    return serving.dash_batter_kpis(_staged(spark, base_dir).batter_career)
 
 
 def dash_bowler_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_bowler_kpis(_gold(spark, base_dir).bowler_career)
+    return serving.dash_bowler_kpis(_staged(spark, base_dir).bowler_career)
 
 
 def dash_batter_table_top50(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_batter_table(_gold(spark, base_dir).batter_career)
+    return serving.dash_batter_table(_staged(spark, base_dir).batter_career)
 
 
 def dash_bowler_table_top50(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_bowler_table(_gold(spark, base_dir).bowler_career)
+    return serving.dash_bowler_table(_staged(spark, base_dir).bowler_career)
 
 
 def dash_batter_phase_averages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,23 +321,23 @@ def dash_bowler_phase_averages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dash_anomaly_top50(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_anomaly_top50(_gold(spark, base_dir).narratives)
+    return serving.dash_anomaly_top50(_staged(spark, base_dir).narratives)
 
 
 def dash_severity_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_severity_mix(_gold(spark, base_dir).narratives)
+    return serving.dash_severity_mix(_staged(spark, base_dir).narratives)
 
 
 def leader_top_run_scorers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.leader_top_run_scorers(_gold(spark, base_dir).batter_career)
+    return serving.leader_top_run_scorers(_staged(spark, base_dir).batter_career)
 
 
 def leader_top_wicket_takers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.leader_top_wicket_takers(_gold(spark, base_dir).bowler_career)
+    return serving.leader_top_wicket_takers(_staged(spark, base_dir).bowler_career)
 
 
 def leader_hot_form(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.leader_hot_form(_gold(spark, base_dir).anomaly_feed)
+    return serving.leader_hot_form(_staged(spark, base_dir).anomaly_feed)
 
 
 def leader_death_specialists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -341,15 +348,15 @@ def leader_death_specialists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_player_list_batters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.player_list(_gold(spark, base_dir).batter_career, "batter", "batter_id")
+    return serving.player_list(_staged(spark, base_dir).batter_career, "batter", "batter_id")
 
 
 def serve_player_list_bowlers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.player_list(_gold(spark, base_dir).bowler_career, "bowler", "bowler_id")
+    return serving.player_list(_staged(spark, base_dir).bowler_career, "bowler", "bowler_id")
 
 
 def serve_batter_card(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    return serving.batter_card(_gold(spark, base_dir).batter_career, name)
+    return serving.batter_card(_staged(spark, base_dir).batter_career, name)
 
 
 def serve_batter_role(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,50 +368,50 @@ def serve_batter_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_batter_trend(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return serving.batter_trend(g.batter_by_match, g.batter_career, name)
 
 
 def serve_batter_phase_split(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return serving.batter_phase_split(g.batter_by_phase, g.batter_career, name)
 
 
 def serve_bowler_card(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    return serving.bowler_card(_gold(spark, base_dir).bowler_career, name)
+    return serving.bowler_card(_staged(spark, base_dir).bowler_career, name)
 
 
 def serve_bowler_trend(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return serving.bowler_trend(g.bowler_by_match, g.bowler_career, name)
 
 
 def serve_bowler_phase_split(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return serving.bowler_phase_split(g.bowler_by_phase, g.bowler_career, name)
 
 
 def serve_narrative_lookup(spark: SparkSession, base_dir: str, name: str | None = None, entity_type: str | None = None) -> DataFrame:
-    return serving.narrative_lookup(_gold(spark, base_dir).narratives, name, entity_type)
+    return serving.narrative_lookup(_staged(spark, base_dir).narratives, name, entity_type)
 
 
 def serve_anomaly_feed_filtered(
     spark: SparkSession, base_dir: str, threshold: float = 0.5, signal: str = "ALL", entity: str = "ALL"
 ) -> DataFrame:
-    return serving.anomaly_feed_filtered(_gold(spark, base_dir).narratives, threshold, signal, entity)
+    return serving.anomaly_feed_filtered(_staged(spark, base_dir).narratives, threshold, signal, entity)
 
 
 def serve_verdict_headline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.verdict_headline(_gold(spark, base_dir).narratives)
+    return serving.verdict_headline(_staged(spark, base_dir).narratives)
 
 
 def serve_form_summary_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return serving.form_summary_text(g.batter_career, g.narratives)
 
 
 def serve_bowling_summary_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return serving.bowling_summary_text(g.bowler_career, g.narratives)
 
 
@@ -421,7 +428,7 @@ def serve_dangermen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_trend_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _gold(spark, base_dir)
+    g = _staged(spark, base_dir)
     return serving.trend_bands(g.batter_by_match, g.batter_career)
 
 
