@@ -176,5 +176,6 @@ def verdict_class(z: ColumnOrName) -> Column:
 def fixed(value: ColumnOrName, digits: int, null_text: str | None = None) -> Column:
     """Number printed with a fixed count of decimals (half up), optional text for null."""
     v = col(value)
-    text = F.format_string(f"%.{digits}f", F.round(v, digits))
+    # format_string prints null as text, so nulls are handled before formatting.
+    text = F.when(v.isNotNull(), F.format_string(f"%.{digits}f", F.round(v, digits)))
     return text if null_text is None else F.coalesce(text, F.lit(null_text))

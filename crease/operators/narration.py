@@ -110,7 +110,8 @@ def decide(narratives: DataFrame, t: config.Thresholds = config.DEFAULT) -> Data
         .when((z >= t.watch_z) | (sev == "MEDIUM"), F.lit("WATCHLIST"))
         .otherwise(F.lit("LOG"))
     )
-    z_text = F.coalesce(F.format_string("%.2f", F.round("sr_zscore", 2)), F.lit("n/a"))
+    zc = F.col("sr_zscore")
+    z_text = F.when(zc.isNotNull(), F.format_string("%.2f", F.round(zc, 2))).otherwise(F.lit("n/a"))
     reason = (
         F.when(
             F.col("action_taken") == "ALERT",

@@ -345,7 +345,7 @@ def verdict_headline(narratives: DataFrame) -> DataFrame:
     sign = F.when(dl > 0, F.lit("+")).otherwise(F.lit(""))
     headline = F.when(
         F.abs(pct_change) > 2, F.concat(sign, pct_change.cast("string"), F.lit("%"))
-    ).otherwise(F.concat(F.format_string("%.1f", F.abs(F.coalesce(z, F.lit(0.0)))), F.lit("σ")))
+    ).otherwise(F.concat(m.fixed(F.abs(F.coalesce(z, F.lit(0.0))), 1), F.lit("σ")))
     label = F.when(F.col("entity_type") == "batter", F.lit("STRIKE RATE")).otherwise(F.lit("ECONOMY"))
     type_label = F.initcap(F.regexp_replace(F.lower("anomaly_type"), "_", " "))
     return narratives.select(
@@ -437,8 +437,8 @@ def head_to_head(matchup: DataFrame, batter_name: str | None = None, bowler_name
 
 
 def matchup_brief(h2h: DataFrame) -> DataFrame:
-    sr = F.format_string("%.1f", F.col("strike_rate"))
-    dp = F.format_string("%.1f", F.col("dismissal_pct"))
+    sr = m.fixed("strike_rate", 1)
+    dp = m.fixed("dismissal_pct", 1)
     batter_side = F.format_string(
         "%s dominates this matchup with a strike rate of %s and only %s%% dismissal rate. "
         "Consider using %s only in non-critical overs, or set a defensive field to limit boundaries.",

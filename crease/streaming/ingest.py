@@ -16,6 +16,8 @@ aggregated per batter id.  The complete result is rewritten each batch.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,12 +38,16 @@ MATCH_FILES_SCHEMA = T.StructType(
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (a file
-    named ``name.parquet`` or a folder of part files of that name)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet files of table ``name`` in ``folder``: either a
+    folder of part files named ``name.parquet`` (new parts become new
+    batches) or a single file of that name."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if os.path.isdir(path.removeprefix("file:")):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def landing_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
