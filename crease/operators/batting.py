@@ -4,8 +4,9 @@ batter-bowler pair, plus rolling and recent form.
 All aggregates are hash aggregations with map-side partial aggregation, so a
 prolific batter (or the null-id group) is combined inside each map task before
 the shuffle and never lands as raw balls on one reducer.  Windows are
-partitioned by player id only after the balls have been collapsed to one row
-per innings, which bounds a window partition by a player's innings count.
+never group a whole player: rolling form numbers innings with a distributed
+sort and averages small (player, position) groups, and recent form ranks
+distinct (player, date) pairs with a map-side rank limit.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crease import config
 from crease.functions import metrics as m
+from crease.operators.ordering import rolling_over_rows
 
 # Grouping of one batter innings; nulls group together.
 INNINGS_KEYS = [
@@ -121,24 +123,24 @@ def form_order(player_col: str, tie_breakers: list[str]) -> list[F.Column]:
 
 
 def rolling_with_rank(
-    id_col: str, player_col: str, metrics: dict[str, str], rows: int, tie_breakers: list[str] = TIE_BREAKERS
-) -> list[F.Column]:
-    """Rolling means over the current and previous ``rows - 1`` innings, and
-    match_rank counting back from the latest innings.  Both use the same
-    partition and order, so Spark sorts each player's innings once."""
-    ordered = Window.partitionBy(id_col).orderBy(*form_order(player_col, tie_breakers))
-    frame = ordered.rowsBetween(-(rows - 1), Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cols = [F.round(F.avg(src).over(frame), 2).alias(name) for name, src in metrics.items()]
-    rank = F.count(F.lit(1)).over(whole) - F.row_number().over(ordered) + 1
-    return cols + [rank.cast("int").alias("match_rank")]
+    df: DataFrame, id_col: str, player_col: str, metrics: dict[str, str], rows: int, tie_breakers: list[str] = TIE_BREAKERS
+) -> DataFrame:
+    """Rolling means over the current and previous ``rows - 1`` innings of a
+    player id, and match_rank counting back from the latest innings.  Built
+    so that one id with a huge share of the innings never lands in one task
+    (see :func:`crease.operators.ordering.rolling_over_rows`)."""
+    return rolling_over_rows(df, id_col, form_order(player_col, tie_breakers), metrics, rows)
 
 
 def rolling_form(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> DataFrame:
     """Rolling mean strike rate and boundary share over the current and the
     previous nine innings of a batter id, with match_rank 1 on the latest."""
     metrics = {"rolling_avg_sr": "strike_rate", "rolling_avg_boundary_pct": "boundary_pct"}
-    return innings.filter(F.col("batter_id").isNotNull()).select(
+    rows = innings.filter(F.col("batter_id").isNotNull()).select(
+        "batter", "batter_id", "match_id", "innings_number", "match_date", "strike_rate", "boundary_pct", *TIE_BREAKERS
+    )
+    out = rolling_with_rank(rows, "batter_id", "batter", metrics, t.rolling_rows)
+    return out.select(
         "batter",
         "batter_id",
         "match_id",
@@ -146,15 +148,31 @@ def rolling_form(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> D
         "match_date",
         "strike_rate",
         "boundary_pct",
-        *rolling_with_rank("batter_id", "batter", metrics, t.rolling_rows),
+        "rolling_avg_sr",
+        "rolling_avg_boundary_pct",
+        "match_rank",
+    )
+
+
+def recent_rows(innings: DataFrame, name_col: str, dates: int) -> DataFrame:
+    """Innings on each player name's ``dates`` most recent match dates
+    (unknown dates last).  Distinct (name, date) pairs are ranked, with the
+    rank limit applied map-side, and the innings are kept by a semi join on
+    (name, date), so a name with thousands of innings is never gathered into
+    one task."""
+    pairs = innings.select(name_col, "match_date").distinct()
+    w = Window.partitionBy(name_col).orderBy(F.col("match_date").desc_nulls_last())
+    top = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= dates).select(
+        F.col(name_col).alias("_name"), F.col("match_date").alias("_date")
     )
+    cond = innings[name_col].eqNullSafe(top["_name"]) & innings["match_date"].eqNullSafe(top["_date"])
+    return innings.join(top, cond, "left_semi")
 
 
 def recent_form(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> DataFrame:
     """Totals and mean rates over innings on a batter name's ten most recent
     match dates (equal dates share a rank, so more than ten rows can count)."""
-    w = Window.partitionBy("batter").orderBy(F.col("match_date").desc_nulls_last())
-    recent = innings.withColumn("_date_rank", F.dense_rank().over(w)).filter(F.col("_date_rank") <= t.recent_dates)
+    recent = recent_rows(innings, "batter", t.recent_dates)
     agg = recent.groupBy(*PLAYER).agg(
         F.sum("runs").alias("recent_runs"),
         F.sum("balls_faced").alias("recent_balls"),

@@ -7,12 +7,12 @@ balls as balls bowled; runs conceded exclude byes and leg-byes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease import config
 from crease.functions import metrics as m
-from crease.operators.batting import attach_registry, rolling_with_rank
+from crease.operators.batting import attach_registry, recent_rows, rolling_with_rank
 
 INNINGS_KEYS = [
     "bowler",
@@ -66,22 +66,17 @@ def match_distribution(innings: DataFrame) -> DataFrame:
 def rolling_form(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> DataFrame:
     """Rolling mean economy over the current and previous nine innings of a
     bowler id, with match_rank 1 on the latest innings."""
-    return innings.filter(F.col("bowler_id").isNotNull()).select(
-        "bowler",
-        "bowler_id",
-        "match_id",
-        "innings_number",
-        "match_date",
-        "economy",
-        *rolling_with_rank("bowler_id", "bowler", {"rolling_avg_economy": "economy"}, t.rolling_rows, TIE_BREAKERS),
+    rows = innings.filter(F.col("bowler_id").isNotNull()).select(
+        "bowler", "bowler_id", "match_id", "innings_number", "match_date", "economy", *TIE_BREAKERS
     )
+    out = rolling_with_rank(rows, "bowler_id", "bowler", {"rolling_avg_economy": "economy"}, t.rolling_rows, TIE_BREAKERS)
+    return out.select("bowler", "bowler_id", "match_id", "innings_number", "match_date", "economy", "rolling_avg_economy", "match_rank")
 
 
 def recent_form(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> DataFrame:
     """Innings count, mean economy and dot share, and wickets over a bowler
     name's ten most recent match dates (ties share a rank)."""
-    w = Window.partitionBy("bowler").orderBy(F.col("match_date").desc_nulls_last())
-    recent = innings.withColumn("_date_rank", F.dense_rank().over(w)).filter(F.col("_date_rank") <= t.recent_dates)
+    recent = recent_rows(innings, "bowler", t.recent_dates)
     return recent.groupBy(*PLAYER).agg(
         F.count(F.lit(1)).alias("recent_matches"),
         F.avg("economy").alias("recent_economy"),

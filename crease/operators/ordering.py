@@ -41,3 +41,36 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """The first ``k`` rows in ``order`` with ``name`` = 1..k."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def rolling_over_rows(df: DataFrame, id_col: str, order: list[Column], means: dict[str, str], rows: int) -> DataFrame:
+    """Rolling means over the current and the previous ``rows - 1`` rows of
+    each ``id_col`` in ``order`` (rounded to 2 decimals, nulls ignored), plus
+    ``match_rank`` (1 on the last row of the id).
+
+    Equivalent to ``avg(...).over(partitionBy(id).orderBy(order).rowsBetween(-(rows-1), 0)``
+    but safe when one id holds a large share of all rows: no step groups a
+    whole id into one task.
+
+    1. A range-partitioned sort numbers every row globally (:func:`global_rank`),
+       splitting a hot id across many tasks.
+    2. An id's rows are consecutive in that numbering, so the position within
+       the id is the global number minus the id's first number (a partial
+       aggregate).
+    3. Each row sends its values to itself and the next ``rows - 1``
+       positions; the mean per (id, position) is a small hash aggregate whose
+       groups hold at most ``rows`` values.
+    """
+    numbered = global_rank(df, [F.col(id_col).asc_nulls_first(), *order], "_g")
+    firsts = numbered.groupBy(id_col).agg(F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("_n"))
+    placed = numbered.join(firsts, on=id_col).withColumn("_pos", F.col("_g") - F.col("_g0"))
+    sources = sorted(set(means.values()))
+    sent = placed.select(
+        F.col(id_col).alias("_id"),
+        F.explode(F.sequence(F.col("_pos"), F.col("_pos") + (rows - 1))).alias("_target"),
+        *sources,
+    )
+    windowed = sent.groupBy("_id", "_target").agg(*[F.round(F.avg(src), 2).alias(name) for name, src in means.items()])
+    out = placed.join(windowed, (placed[id_col] == windowed["_id"]) & (placed["_pos"] == windowed["_target"]))
+    rank = (F.col("_n") - F.col("_pos")).cast("int").alias("match_rank")
+    return out.select(*df.columns, *means.keys(), rank)
