@@ -58,8 +58,9 @@ def rolling_over_rows(df: DataFrame, id_col: str, order: list[Column], means: di
        the id is the global number minus the id's first number (a partial
        aggregate).
     3. Each row sends its values to itself and the next ``rows - 1``
-       positions; the mean per (id, position) is a small hash aggregate whose
-       groups hold at most ``rows`` values.
+       positions; each (id, position) gathers at most ``rows`` values, which
+       are summed in row order from 0.0 exactly as a window frame sums them,
+       so results are bit-identical to the window definition.
     """
     numbered = global_rank(df, [F.col(id_col).asc_nulls_first(), *order], "_g")
     firsts = numbered.groupBy(id_col).agg(F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("_n"))
@@ -68,9 +69,18 @@ def rolling_over_rows(df: DataFrame, id_col: str, order: list[Column], means: di
     sent = placed.select(
         F.col(id_col).alias("_id"),
         F.explode(F.sequence(F.col("_pos"), F.col("_pos") + (rows - 1))).alias("_target"),
-        *sources,
+        F.struct(F.col("_pos").alias("p"), *[F.col(c).alias(c) for c in sources]).alias("_v"),
     )
-    windowed = sent.groupBy("_id", "_target").agg(*[F.round(F.avg(src), 2).alias(name) for name, src in means.items()])
+    gathered = sent.groupBy("_id", "_target").agg(F.array_sort(F.collect_list("_v")).alias("_frame"))
+    windowed = gathered.select("_id", "_target", *[_frame_mean(src).alias(name) for name, src in means.items()])
     out = placed.join(windowed, (placed[id_col] == windowed["_id"]) & (placed["_pos"] == windowed["_target"]))
     rank = (F.col("_n") - F.col("_pos")).cast("int").alias("match_rank")
     return out.select(*df.columns, *means.keys(), rank)
+
+
+def _frame_mean(src: str) -> Column:
+    """Mean of ``src`` over a gathered frame (sorted by position), nulls
+    ignored, summed left to right like Spark's window average."""
+    values = F.filter(F.transform(F.col("_frame"), lambda v: v[src]), lambda x: x.isNotNull())
+    total = F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    return F.when(F.size(values) > 0, F.round(total / F.size(values), 2))

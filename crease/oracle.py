@@ -9,29 +9,24 @@ from __future__ import annotations
 
 from crease.operators import reference_sql as r
 
+# Queries whose results the SQL states exactly, in every row.
 ORACLE_SQL: dict[str, str] = {
     "silver_enrich": r.SILVER_ENRICH_SQL,
     "silver_phase_distribution": r.SILVER_PHASE_DISTRIBUTION_SQL,
     "gold_batter_by_match": r.GOLD_BATTER_BY_MATCH_SQL,
     "batter_match_distribution": r.BATTER_MATCH_DISTRIBUTION_SQL,
     "innings_milestones": r.INNINGS_MILESTONES_SQL,
-    "form_rolling_batter": r.FORM_ROLLING_BATTER_SQL,
     "recent_form_batter": r.RECENT_FORM_BATTER_SQL,
-    "gold_batter_career": r.GOLD_BATTER_CAREER_SQL,
     "gold_batter_by_phase": r.GOLD_BATTER_BY_PHASE_SQL,
-    "gold_phase_momentum": r.GOLD_PHASE_MOMENTUM_SQL,
     "gold_matchup": r.GOLD_MATCHUP_SQL,
     "gold_bowler_by_match": r.GOLD_BOWLER_BY_MATCH_SQL,
     "bowler_match_distribution": r.BOWLER_MATCH_DISTRIBUTION_SQL,
-    "form_rolling_bowler": r.FORM_ROLLING_BOWLER_SQL,
     "recent_form_bowler": r.RECENT_FORM_BOWLER_SQL,
-    "gold_bowler_career": r.GOLD_BOWLER_CAREER_SQL,
     "gold_bowler_by_phase": r.GOLD_BOWLER_BY_PHASE_SQL,
     "narrate_parse_replies": r.NARRATE_PARSE_REPLIES_SQL,
     "anomaly_flag_counts": r.ANOMALY_FLAG_COUNTS_SQL,
     "innings_totals": r.INNINGS_TOTALS_SQL,
     "venue_scoring_profile": r.VENUE_SCORING_PROFILE_SQL,
-    "event_season_summary": r.EVENT_SEASON_SUMMARY_SQL,
     "toss_decision_outcome": r.TOSS_DECISION_OUTCOME_SQL,
     "partnership_runs": r.PARTNERSHIP_RUNS_SQL,
     "duplicate_load_report": r.DUPLICATE_LOAD_REPORT_SQL,
@@ -46,6 +41,18 @@ ORACLE_SQL: dict[str, str] = {
     "dash_recent_alerts": r.DASH_RECENT_ALERTS_SQL,
 }
 
+# Queries that average two-decimal rates and round the mean: a mean that lands
+# on an exact tie is decided by the engine's floating-point summation order,
+# so a few rows can differ in the last digit.  The tests allow such rows.
+TIE_PRONE_SQL: dict[str, str] = {
+    "form_rolling_batter": r.FORM_ROLLING_BATTER_SQL,
+    "form_rolling_bowler": r.FORM_ROLLING_BOWLER_SQL,
+    "gold_batter_career": r.GOLD_BATTER_CAREER_SQL,
+    "gold_bowler_career": r.GOLD_BOWLER_CAREER_SQL,
+    "gold_phase_momentum": r.GOLD_PHASE_MOMENTUM_SQL,
+    "event_season_summary": r.EVENT_SEASON_SUMMARY_SQL,
+}
+
 # Queries whose SQL needs the run timestamp variable (tests set it explicitly).
 RUN_TS_SQL: dict[str, str] = {
     "gold_anomaly_feed": r.GOLD_ANOMALY_FEED_SQL,

@@ -3,7 +3,7 @@ that SQL over the same tables (sf0.01 and the odd table set)."""
 
 import pytest
 
-from crease.oracle import ORACLE_SQL, RUN_TS_SQL
+from crease.oracle import ORACLE_SQL, RUN_TS_SQL, TIE_PRONE_SQL
 from crease.plans import jobs
 
 from .compare import assert_same, duck
@@ -12,11 +12,14 @@ RUN_TS = "2024-07-01T06:00:00"
 FOLDERS = ["sf0.01", "odd"]
 
 
+ALL_SQL = {**ORACLE_SQL, **TIE_PRONE_SQL}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
 def test_matches_reference_sql(spark, data_root, folder, name):
     base = f"{data_root}/{folder}"
-    assert_same(getattr(jobs, name)(spark, base), duck(base, ORACLE_SQL[name]))
+    assert_same(getattr(jobs, name)(spark, base), duck(base, ALL_SQL[name]))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
