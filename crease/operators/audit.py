@@ -50,10 +50,11 @@ def history_by_player(actions: DataFrame) -> DataFrame:
         F.max("run_ts").alias("last_run_ts"),
         F.max(F.struct(F.col("run_ts"), _severity_rank(a).alias("sev"), a.alias("action"))).alias("_last"),
     )
-    # Least player name among rows of the last run.
+    # Least player name among rows of the last run; joining on the run as
+    # well spreads a player who appears in every run over many keys.
+    last = agg.select("player_id", "entity_type", F.col("last_run_ts").alias("run_ts"))
     names = (
-        log.join(agg.select("player_id", "entity_type", "last_run_ts"), on=["player_id", "entity_type"])
-        .filter(F.col("run_ts") == F.col("last_run_ts"))
+        log.join(last, on=["player_id", "entity_type", "run_ts"], how="left_semi")
         .groupBy("player_id", "entity_type")
         .agg(F.min("player").alias("player"))
     )

@@ -39,6 +39,7 @@ ORACLE_SQL: dict[str, str] = {
     "action_history_by_player": r.ACTION_HISTORY_BY_PLAYER_SQL,
     "action_log_latest_run": r.ACTION_LOG_LATEST_RUN_SQL,
     "dash_recent_alerts": r.DASH_RECENT_ALERTS_SQL,
+    "fall_of_wickets": r.FALL_OF_WICKETS_SQL,
 }
 
 # Queries that average two-decimal rates and round the mean: a mean that lands

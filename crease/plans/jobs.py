@@ -460,6 +460,17 @@ def full_refresh_run(spark: SparkSession, base_dir: str, run_ts: str | None = No
     return refresh.full_refresh_run(spark, base_dir, run_ts)
 
 
+def route_daily_run(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Narrate, route and record one run (narratives, audit log, alerts,
+    watchlist); returns the run summary."""
+    return refresh.route_daily_run(spark, base_dir, run_ts)
+
+
+def fall_of_wickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and over at each dismissal of every innings."""
+    return profiles.fall_of_wickets(Inputs(spark, base_dir).deliveries)
+
+
 def export_gold_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the gold tables and narratives as CSV folders; rows per table."""
     return refresh.export_gold_csv(spark, base_dir)
