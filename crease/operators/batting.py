@@ -129,7 +129,8 @@ def rolling_with_rank(
     player id, and match_rank counting back from the latest innings.  Built
     so that one id with a huge share of the innings never lands in one task
     (see :func:`crease.operators.ordering.rolling_over_rows`)."""
-    return rolling_over_rows(df, id_col, form_order(player_col, tie_breakers), metrics, rows)
+    order = form_order(player_col, tie_breakers)
+    return rolling_over_rows(df, id_col, "match_date", order[1:], metrics, rows)
 
 
 def rolling_form(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> DataFrame:

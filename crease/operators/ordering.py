@@ -6,6 +6,10 @@ partitioning (many tasks), numbers rows inside each sorted partition and adds
 the row counts of the partitions before it.  The only extra data is one row
 per partition, so nothing grows with the table on a single task.
 
+Rolling windows (:func:`rolling_over_rows`) number rows per (id, date)
+instead of per id, so a player with a huge share of the rows is spread over
+many tasks.
+
 Top-k reports use ``orderBy(...).limit(k)`` first: Spark keeps k rows per
 partition before the final merge, so ranking the k survivors in one window is
 bounded by k.
@@ -43,28 +47,39 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def rolling_over_rows(df: DataFrame, id_col: str, order: list[Column], means: dict[str, str], rows: int) -> DataFrame:
+def rolling_over_rows(
+    df: DataFrame, id_col: str, bucket_col: str, order_rest: list[Column], means: dict[str, str], rows: int
+) -> DataFrame:
     """Rolling means over the current and the previous ``rows - 1`` rows of
-    each ``id_col`` in ``order`` (rounded to 2 decimals, nulls ignored), plus
-    ``match_rank`` (1 on the last row of the id).
-
-    Equivalent to ``avg(...).over(partitionBy(id).orderBy(order).rowsBetween(-(rows-1), 0)``
-    but safe when one id holds a large share of all rows: no step groups a
-    whole id into one task.
-
-    1. A range-partitioned sort numbers every row globally (:func:`global_rank`),
-       splitting a hot id across many tasks.
-    2. An id's rows are consecutive in that numbering, so the position within
-       the id is the global number minus the id's first number (a partial
-       aggregate).
+    each ``id_col`` (rounded to 2 decimals, nulls ignored), plus
+    ``match_rank`` (1 on the last row of the id).  Rows are ordered by
+    ``bucket_col`` (nulls first), then ``order_rest``.
+
+    Equivalent, bit for bit, to ``avg(...).over(partitionBy(id).orderBy(...)
+    .rowsBetween(-(rows-1), 0))``, but no step gathers a whole id into one
+    task, so it holds when one id has a large share of all rows:
+
+    1. Rows are counted per (id, bucket) with a partial aggregate; a running
+       sum over those counts (one row per bucket of an id, for example one
+       per calendar date) gives each bucket's offset within its id.
+    2. A row number within (id, bucket) plus the offset is the row's position
+       in its id.
     3. Each row sends its values to itself and the next ``rows - 1``
        positions; each (id, position) gathers at most ``rows`` values, which
-       are summed in row order from 0.0 exactly as a window frame sums them,
-       so results are bit-identical to the window definition.
+       are summed in row order from 0.0 exactly as a window frame sums them.
     """
-    numbered = global_rank(df, [F.col(id_col).asc_nulls_first(), *order], "_g")
-    firsts = numbered.groupBy(id_col).agg(F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("_n"))
-    placed = numbered.join(firsts, on=id_col).withColumn("_pos", F.col("_g") - F.col("_g0"))
+    counts = df.groupBy(id_col, bucket_col).agg(F.count(F.lit(1)).alias("_c"))
+    by_bucket = Window.partitionBy(id_col).orderBy(F.col(bucket_col).asc_nulls_first())
+    offsets = counts.select(
+        F.col(id_col).alias("_oid"),
+        F.col(bucket_col).alias("_ob"),
+        F.coalesce(F.sum("_c").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_c").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+    )
+    local = F.row_number().over(Window.partitionBy(id_col, bucket_col).orderBy(*order_rest))
+    numbered = df.withColumn("_local", local)
+    cond = numbered[id_col].eqNullSafe(offsets["_oid"]) & numbered[bucket_col].eqNullSafe(offsets["_ob"])
+    placed = numbered.join(offsets, cond).withColumn("_pos", F.col("_off") + F.col("_local") - 1)
     sources = sorted(set(means.values()))
     sent = placed.select(
         F.col(id_col).alias("_id"),
@@ -73,7 +88,7 @@ def rolling_over_rows(df: DataFrame, id_col: str, order: list[Column], means: di
     )
     gathered = sent.groupBy("_id", "_target").agg(F.array_sort(F.collect_list("_v")).alias("_frame"))
     windowed = gathered.select("_id", "_target", *[_frame_mean(src).alias(name) for name, src in means.items()])
-    out = placed.join(windowed, (placed[id_col] == windowed["_id"]) & (placed["_pos"] == windowed["_target"]))
+    out = placed.join(windowed, placed[id_col].eqNullSafe(windowed["_id"]) & (placed["_pos"] == windowed["_target"]))
     rank = (F.col("_n") - F.col("_pos")).cast("int").alias("match_rank")
     return out.select(*df.columns, *means.keys(), rank)
 

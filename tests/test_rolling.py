@@ -15,14 +15,15 @@ def make_rows(n=3000, seed=7):
     for i in range(n):
         pid = "hot" if rng.random() < 0.4 else f"p{rng.randint(1, 40)}"
         v = None if rng.random() < 0.05 else round(rng.uniform(0, 300), 2)
-        rows.append((pid, i, rng.randint(0, 50), v))
+        day = None if rng.random() < 0.02 else rng.randint(0, 50)
+        rows.append((pid, i, day, v))
     return rows
 
 
 def test_rolling_equals_window(spark):
     df = spark.createDataFrame(make_rows(), "pid string, seq int, day int, v double").repartition(7)
     order = [F.col("day").asc_nulls_first(), F.col("seq")]
-    got = rolling_over_rows(df, "pid", order, {"mean_v": "v"}, 10)
+    got = rolling_over_rows(df, "pid", "day", order[1:], {"mean_v": "v"}, 10)
     w = Window.partitionBy("pid").orderBy(*order)
     expected = df.select(
         "*",
