@@ -8,6 +8,7 @@ approximation are left out.  The texts live beside the code they check.
 from __future__ import annotations
 
 from crease.operators import reference_sql as r
+from crease.plans import reference_sql as v
 
 # Queries whose results the SQL states exactly, in every row.
 ORACLE_SQL: dict[str, str] = {
@@ -40,6 +41,16 @@ ORACLE_SQL: dict[str, str] = {
     "action_log_latest_run": r.ACTION_LOG_LATEST_RUN_SQL,
     "dash_recent_alerts": r.DASH_RECENT_ALERTS_SQL,
     "fall_of_wickets": r.FALL_OF_WICKETS_SQL,
+    "dash_batter_kpis": v.DASH_BATTER_KPIS_SQL,
+    "dash_bowler_kpis": v.DASH_BOWLER_KPIS_SQL,
+    "leader_top_wicket_takers": v.LEADER_TOP_WICKET_TAKERS_SQL,
+    "dash_bowler_table_top50": v.DASH_BOWLER_TABLE_TOP50_SQL,
+    "serve_player_list_batters": v.SERVE_PLAYER_LIST_BATTERS_SQL,
+    "serve_player_list_bowlers": v.SERVE_PLAYER_LIST_BOWLERS_SQL,
+    "serve_batter_milestones": v.SERVE_BATTER_MILESTONES_SQL,
+    "serve_batter_role": v.SERVE_BATTER_ROLE_SQL,
+    "batting_position_running": v.BATTING_POSITION_RUNNING_SQL,
+    "gold_registry_enrich": v.GOLD_REGISTRY_ENRICH_SQL,
 }
 
 # Queries that average two-decimal rates and round the mean: a mean that lands
@@ -52,6 +63,7 @@ TIE_PRONE_SQL: dict[str, str] = {
     "gold_bowler_career": r.GOLD_BOWLER_CAREER_SQL,
     "gold_phase_momentum": r.GOLD_PHASE_MOMENTUM_SQL,
     "event_season_summary": r.EVENT_SEASON_SUMMARY_SQL,
+    "serve_dangermen": v.SERVE_DANGERMEN_SQL,
 }
 
 # Queries whose SQL needs the run timestamp variable (tests set it explicitly).

@@ -70,13 +70,25 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+# CSV options that make a write and a read with the table's schema a round
+# trip: values keep their white space and quoted values may span lines (model
+# texts do); quotes inside values are escaped with a backslash, so an empty
+# text stays distinct from a null.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read a folder written by :func:`export_csv` with the table's schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).options(multiLine="true", emptyValue="").csv(path)
 
 
 def append_new(df: DataFrame, path: str, key: list[str]) -> None:
