@@ -71,13 +71,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 # CSV options that make a write and a read with the table's schema a round
-# trip: values keep their white space and quoted values may span lines (model
-# texts do); quotes inside values are escaped with a backslash, so an empty
-# text stays distinct from a null.
+# trip: values keep their white space, quoted values may span lines (model
+# texts do), nulls are written as \N so that an empty text stays distinct
+# from a null.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
 }
 
 
