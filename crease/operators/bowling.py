@@ -7,7 +7,7 @@ balls as balls bowled; runs conceded exclude byes and leg-byes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease import config
@@ -205,3 +205,35 @@ def wicket_kinds(silver: DataFrame, not_credited: tuple[str, ...] = config.NOT_B
     agg = silver.filter(F.col("is_wicket")).groupBy(*PLAYER, "wicket_kind").agg(F.count(F.lit(1)).alias("wickets"))
     return agg.withColumn("credited", ~F.col("wicket_kind").isin(*not_credited))
 
+
+
+def spells(silver: DataFrame) -> DataFrame:
+    """Spells: runs of overs bowled by the same bowler in an innings with no
+    over by that bowler skipped in between (a bowler normally bowls every
+    other over, so consecutive spell overs are two apart).
+
+    Gaps and islands over one row per (innings, bowler, over): a spell starts
+    where the previous over of that bowler is more than two overs earlier.
+    The windows are per (innings, bowler), so the largest group is the overs
+    of one bowler in one innings."""
+    overs = silver.groupBy("match_id", "innings_number", *PLAYER, "over_number").agg(
+        F.count_if("is_legal").alias("balls"),
+        F.sum("runs_for_bowler").alias("runs"),
+        F.count_if("is_bowler_wicket").alias("wickets"),
+    )
+    w = Window.partitionBy("match_id", "innings_number", *PLAYER).orderBy("over_number")
+    starts = overs.withColumn(
+        "_start", F.coalesce(F.col("over_number") - F.lag("over_number").over(w) > 2, F.lit(True)).cast("int")
+    )
+    numbered = starts.withColumn(
+        "spell_number", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    )
+    agg = numbered.groupBy("match_id", "innings_number", *PLAYER, "spell_number").agg(
+        F.min("over_number").alias("first_over"),
+        F.max("over_number").alias("last_over"),
+        F.count(F.lit(1)).alias("overs"),
+        F.sum("balls").alias("balls"),
+        F.sum("runs").alias("runs"),
+        F.sum("wickets").alias("wickets"),
+    )
+    return agg.withColumn("economy", m.economy("runs", "balls"))

@@ -51,6 +51,7 @@ ORACLE_SQL: dict[str, str] = {
     "serve_batter_role": v.SERVE_BATTER_ROLE_SQL,
     "batting_position_running": v.BATTING_POSITION_RUNNING_SQL,
     "gold_registry_enrich": v.GOLD_REGISTRY_ENRICH_SQL,
+    "bowler_spells": v.BOWLER_SPELLS_SQL,
 }
 
 # Queries that average two-decimal rates and round the mean: a mean that lands

@@ -471,6 +471,11 @@ def fall_of_wickets(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.fall_of_wickets(Inputs(spark, base_dir).deliveries)
 
 
+def bowler_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spells of consecutive overs per bowler and innings, with economy."""
+    return bowling.spells(_gold(spark, base_dir).silver)
+
+
 def export_gold_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the gold tables and narratives as CSV folders; rows per table."""
     return refresh.export_gold_csv(spark, base_dir)

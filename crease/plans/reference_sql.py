@@ -88,3 +88,18 @@ SELECT 'batter' AS entity_type, batter AS player, batter_id AS player_id, unique
 UNION ALL
 SELECT 'bowler', bowler, bowler_id, unique_name, key_cricinfo, key_cricketarchive, cricinfo_url, cricinfo_url IS NOT NULL
 FROM bowl_career"""
+
+BOWLER_SPELLS_SQL = f"""WITH {r.SILVER_CTES},
+o AS (SELECT match_id, innings_number, bowler, bowler_id, over_number,
+        count(*) FILTER (WHERE is_legal) AS balls, CAST(sum(runs_for_bowler) AS BIGINT) AS runs,
+        count(*) FILTER (WHERE is_bowler_wicket) AS wickets
+      FROM silver GROUP BY match_id, innings_number, bowler, bowler_id, over_number),
+s AS (SELECT *, CAST(coalesce(over_number - lag(over_number) OVER w > 2, true) AS INTEGER) AS _start
+      FROM o WINDOW w AS (PARTITION BY match_id, innings_number, bowler, bowler_id ORDER BY over_number)),
+n AS (SELECT *, CAST(sum(_start) OVER (PARTITION BY match_id, innings_number, bowler, bowler_id ORDER BY over_number
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell_number FROM s)
+SELECT match_id, innings_number, bowler, bowler_id, spell_number, min(over_number) AS first_over,
+  max(over_number) AS last_over, count(*) AS overs, CAST(sum(balls) AS BIGINT) AS balls, CAST(sum(runs) AS BIGINT) AS runs,
+  CAST(sum(wickets) AS BIGINT) AS wickets,
+  CASE WHEN sum(balls) <> 0 THEN round(sum(runs)::DOUBLE / sum(balls) * 6, 2) END AS economy
+FROM n GROUP BY match_id, innings_number, bowler, bowler_id, spell_number"""
