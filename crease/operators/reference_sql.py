@@ -497,6 +497,11 @@ SELECT CAST(row_number() OVER (ORDER BY run_ts DESC, abs(sr_zscore) DESC NULLS L
   player, anomaly_type, round(sr_zscore, 2) AS z_score, recommended_action, run_ts AS alert_time
 FROM a ORDER BY rank LIMIT 20"""
 
+_BALL_TIES = ", ".join(
+    f"{c} NULLS FIRST" for c in BRONZE_COLS.replace("\n", " ").split(", ")
+    if c.strip() not in ("match_id", "innings_number", "over_number", "ball_index")
+)
+
 FALL_OF_WICKETS_SQL = f"""
 WITH d AS (SELECT DISTINCT {BRONZE_COLS} FROM deliveries),
 r AS (
@@ -505,10 +510,7 @@ r AS (
     count(*) FILTER (WHERE extras_wides IS NULL AND extras_noballs IS NULL) OVER w AS legal,
     count(*) FILTER (WHERE is_wicket) OVER w AS wicket_number
   FROM d
-  WINDOW w AS (PARTITION BY match_id, innings_number ORDER BY over_number, ball_index, batter NULLS FIRST,
-               non_striker NULLS FIRST, bowler NULLS FIRST, runs_batter NULLS FIRST, runs_extras NULLS FIRST,
-               runs_total NULLS FIRST, extras_wides NULLS FIRST, extras_noballs NULLS FIRST, extras_byes NULLS FIRST,
-               extras_legbyes NULLS FIRST, is_wicket NULLS FIRST, wicket_kind NULLS FIRST, player_out NULLS FIRST
+  WINDOW w AS (PARTITION BY match_id, innings_number ORDER BY over_number, ball_index, {_BALL_TIES}
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT match_id, innings_number, team_batting, CAST(wicket_number AS INTEGER) AS wicket_number,
   CAST(score AS BIGINT) AS score, CAST(legal // 6 AS VARCHAR) || '.' || CAST(legal % 6 AS VARCHAR) AS overs,
