@@ -16,10 +16,31 @@ from crease import config
 from crease.operators.ordering import global_rank
 
 
+LOG_COLUMNS = [
+    "run_ts",
+    "player",
+    "player_id",
+    "entity_type",
+    "anomaly_type",
+    "severity",
+    "sr_zscore",
+    "action_taken",
+    "action_reason",
+    "ai_narrative",
+    "recommended_action",
+]
+
+
 def distinct_log(actions: DataFrame) -> DataFrame:
     return actions.dropDuplicates()
 
 
+def _rest(order_cols: list[str]) -> list[F.Column]:
+    """The log columns not yet in an order, as final tie-breakers, so rows
+    that differ only there still get one fixed order."""
+    return [F.col(c).asc_nulls_last() for c in LOG_COLUMNS if c not in order_cols]
+
+
 def decision_distribution(actions: DataFrame) -> DataFrame:
     """Decisions per run, action and entity type."""
     return distinct_log(actions).groupBy("run_ts", "action_taken", "entity_type").agg(F.count(F.lit(1)).alias("decisions"))
@@ -86,6 +107,7 @@ def latest_run(actions: DataFrame) -> DataFrame:
         F.col("anomaly_type").asc_nulls_last(),
         F.col("action_reason").asc_nulls_last(),
     ]
+    order += _rest(["sr_zscore", "player", "player_id", "entity_type", "anomaly_type", "action_reason"])
     ranked = global_rank(rows, order)
     return ranked.select(
         "rank",
@@ -124,6 +146,7 @@ def recent_alerts(actions: DataFrame, limit: int = 20) -> DataFrame:
         F.col("player_id").asc_nulls_last(),
         F.col("entity_type").asc_nulls_last(),
     ]
+    order += _rest(["run_ts", "sr_zscore", "player", "player_id", "entity_type"])
     top = log.orderBy(*order).limit(limit)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(

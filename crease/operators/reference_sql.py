@@ -487,13 +487,14 @@ FROM g JOIN l ON g.player_id = l.player_id AND g.entity_type = l.entity_type"""
 ACTION_LOG_LATEST_RUN_SQL = """
 WITH a AS (SELECT DISTINCT * FROM agent_actions)
 SELECT CAST(row_number() OVER (ORDER BY abs(sr_zscore) DESC NULLS LAST, player, player_id, entity_type, anomaly_type,
-         action_reason) AS INTEGER) AS rank,
+         action_reason, run_ts, severity, sr_zscore, action_taken, ai_narrative, recommended_action) AS INTEGER) AS rank,
   player, player_id, entity_type, anomaly_type, severity, sr_zscore, action_taken, action_reason, recommended_action
 FROM a WHERE run_ts = (SELECT max(run_ts) FROM a)"""
 
 DASH_RECENT_ALERTS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM agent_actions WHERE action_taken = 'ALERT')
-SELECT CAST(row_number() OVER (ORDER BY run_ts DESC, abs(sr_zscore) DESC NULLS LAST, player, player_id, entity_type) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY run_ts DESC, abs(sr_zscore) DESC NULLS LAST, player, player_id, entity_type,
+         anomaly_type, severity, sr_zscore, action_taken, action_reason, ai_narrative, recommended_action) AS INTEGER) AS rank,
   player, anomaly_type, round(sr_zscore, 2) AS z_score, recommended_action, run_ts AS alert_time
 FROM a ORDER BY rank LIMIT 20"""
 

@@ -65,7 +65,7 @@ p AS (
 q AS (SELECT *, round(runs::DOUBLE / balls * 100, 2) AS strike_rate, round(dot_balls::DOUBLE / balls * 100, 2) AS dot_pct,
         round(dismissals::DOUBLE / balls, 4) AS dismissal_rate FROM p WHERE batter IS NOT NULL),
 k AS (SELECT *, CAST(row_number() OVER (PARTITION BY batter ORDER BY dismissal_rate DESC NULLS LAST, bowler NULLS LAST,
-        bowler_id NULLS LAST) AS INTEGER) AS rank FROM q)
+        bowler_id NULLS LAST, batter_id NULLS LAST) AS INTEGER) AS rank FROM q)
 SELECT batter, rank, bowler, bowler_id, balls, runs, dismissals, round(strike_rate, 1) AS sr, round(dot_pct, 1) AS dot_pct,
   round(dismissal_rate * 100, 1) AS dismissal_pct, round(dismissal_rate * 100, 1) > 10 AS danger
 FROM k WHERE rank <= 6"""

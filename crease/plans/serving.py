@@ -467,7 +467,8 @@ def dangermen(matchup: DataFrame, min_balls: int = 12, k: int = 6) -> DataFrame:
     the shuffle, so a batter facing thousands of bowlers ships only k rows
     per task."""
     rows = matchup.filter((F.col("balls") >= min_balls) & F.col("batter").isNotNull())
-    w = Window.partitionBy("batter").orderBy(F.col("dismissal_rate").desc_nulls_last(), *_asc("bowler", "bowler_id"))
+    # batter_id last: namesakes with different ids can face the same bowler.
+    w = Window.partitionBy("batter").orderBy(F.col("dismissal_rate").desc_nulls_last(), *_asc("bowler", "bowler_id", "batter_id"))
     top = rows.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     dismissal_pct = F.round(F.col("dismissal_rate") * 100, 1)
     return top.select(
