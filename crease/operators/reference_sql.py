@@ -517,3 +517,21 @@ SELECT match_id, innings_number, team_batting, CAST(wicket_number AS INTEGER) AS
   CAST(score AS BIGINT) AS score, CAST(legal // 6 AS VARCHAR) || '.' || CAST(legal % 6 AS VARCHAR) AS overs,
   player_out, wicket_kind
 FROM r WHERE is_wicket"""
+
+CHASE_PRESSURE_CURVE_SQL = f"""WITH {SILVER_CTES},
+o AS (SELECT match_id, innings_number, over_number, sum(runs_total) AS r, count(*) FILTER (WHERE is_wicket) AS w,
+        count(*) FILTER (WHERE is_legal) AS l
+      FROM silver WHERE innings_number IN (0, 1) GROUP BY match_id, innings_number, over_number),
+f AS (SELECT match_id, sum(r) + 1 AS target FROM o WHERE innings_number = 0 GROUP BY match_id),
+c AS (SELECT match_id, over_number,
+        sum(r) OVER (PARTITION BY match_id ORDER BY over_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS runs,
+        sum(w) OVER (PARTITION BY match_id ORDER BY over_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wickets,
+        sum(l) OVER (PARTITION BY match_id ORDER BY over_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS legal_balls,
+        sum(r) OVER (PARTITION BY match_id) AS final
+      FROM o WHERE innings_number = 1)
+SELECT c.match_id, CAST(over_number AS INTEGER) AS over_number, CAST(runs AS BIGINT) AS runs, CAST(wickets AS BIGINT) AS wickets,
+  CAST(legal_balls AS BIGINT) AS legal_balls, CAST(target AS BIGINT) AS target,
+  CAST(greatest(target - runs, 0) AS BIGINT) AS runs_needed, CAST(120 - legal_balls AS BIGINT) AS balls_left,
+  CASE WHEN target - runs > 0 AND 120 - legal_balls > 0 THEN round((target - runs)::DOUBLE / (120 - legal_balls) * 6, 2) END AS required_rate,
+  final >= target AS chase_reached_target
+FROM c JOIN f ON c.match_id = f.match_id"""

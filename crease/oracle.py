@@ -41,6 +41,7 @@ ORACLE_SQL: dict[str, str] = {
     "action_log_latest_run": r.ACTION_LOG_LATEST_RUN_SQL,
     "dash_recent_alerts": r.DASH_RECENT_ALERTS_SQL,
     "fall_of_wickets": r.FALL_OF_WICKETS_SQL,
+    "chase_pressure_curve": r.CHASE_PRESSURE_CURVE_SQL,
     "dash_batter_kpis": v.DASH_BATTER_KPIS_SQL,
     "dash_bowler_kpis": v.DASH_BOWLER_KPIS_SQL,
     "leader_top_wicket_takers": v.LEADER_TOP_WICKET_TAKERS_SQL,

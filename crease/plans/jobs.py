@@ -476,6 +476,11 @@ def bowler_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     return bowling.spells(_gold(spark, base_dir).silver)
 
 
+def chase_pressure_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs needed and required rate after each over of every chase."""
+    return profiles.chase_pressure(_gold(spark, base_dir).silver)
+
+
 def export_gold_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the gold tables and narratives as CSV folders; rows per table."""
     return refresh.export_gold_csv(spark, base_dir)
