@@ -101,10 +101,11 @@ def index(match_files: DataFrame) -> DataFrame:
     else malformed_json / empty_dates; null for ignored files too),
     is_json.
     """
-    files = listed_files(match_files)
     is_json = F.col("path").endswith(JSON_SUFFIX)
     doc = F.from_json(F.col("content").cast("string"), INDEX_SCHEMA, PARSE_OPTIONS)
-    parsed = files.select(
+    # Every listed row is parsed where it lies; only the small index rows are
+    # de-duplicated, so file contents are never shuffled for classification.
+    parsed = match_files.select(
         "path",
         "modification_time",
         F.octet_length("content").cast("bigint").alias("length"),
@@ -114,7 +115,7 @@ def index(match_files: DataFrame) -> DataFrame:
     malformed = F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
     empty_dates = F.coalesce(F.size("_doc.info.dates") == 0, F.lit(False))
     reason = F.when(F.col("is_json") & malformed, F.lit(MALFORMED)).when(F.col("is_json") & empty_dates, F.lit(EMPTY_DATES))
-    return parsed.select(
+    rows = parsed.select(
         "path",
         "modification_time",
         F.when(F.col("is_json"), match_id_of(F.col("path"))).alias("match_id"),
@@ -122,6 +123,7 @@ def index(match_files: DataFrame) -> DataFrame:
         reason.alias("reason"),
         "is_json",
     )
+    return rows.dropDuplicates(["path", "modification_time"])
 
 
 def chosen_versions(idx: DataFrame) -> DataFrame:
@@ -195,8 +197,9 @@ def flatten(docs: DataFrame) -> DataFrame:
 def load_chosen(match_files: DataFrame, chosen: DataFrame) -> DataFrame:
     """The chosen versions parsed with the full document schema:
     (match_id, path, modification_time, doc)."""
-    files = listed_files(match_files)
-    picked = files.join(chosen, on=["path", "modification_time"], how="inner")
+    # Chosen versions are few next to the listing; AQE broadcasts them, and
+    # only their contents are de-duplicated (copies are identical rows).
+    picked = match_files.join(chosen, on=["path", "modification_time"], how="inner").dropDuplicates(["path", "modification_time"])
     docs = picked.select(
         "match_id",
         "path",
