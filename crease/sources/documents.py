@@ -83,11 +83,6 @@ LOADED, SUPERSEDED, QUARANTINED, IGNORED = "loaded", "superseded", "quarantined"
 MALFORMED, EMPTY_DATES = "malformed_json", "empty_dates"
 
 
-def listed_files(match_files: DataFrame) -> DataFrame:
-    """One row per listed version: rows equal in (path, modification_time) are copies."""
-    return match_files.dropDuplicates(["path", "modification_time"])
-
-
 def match_id_of(path: F.Column) -> F.Column:
     """File name without the ``.json`` suffix."""
     return F.regexp_extract(path, r"([^/]+)\.json$", 1)
