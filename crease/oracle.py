@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from crease.operators import reference_sql as r
 from crease.plans import reference_sql as v
+from crease.sources import reference_sql as src
 
 # Queries whose results the SQL states exactly, in every row.
 ORACLE_SQL: dict[str, str] = {
@@ -42,6 +43,7 @@ ORACLE_SQL: dict[str, str] = {
     "dash_recent_alerts": r.DASH_RECENT_ALERTS_SQL,
     "fall_of_wickets": r.FALL_OF_WICKETS_SQL,
     "chase_pressure_curve": r.CHASE_PRESSURE_CURVE_SQL,
+    "ingest_quarantine": src.INGEST_QUARANTINE_SQL,
     "dash_batter_kpis": v.DASH_BATTER_KPIS_SQL,
     "dash_bowler_kpis": v.DASH_BOWLER_KPIS_SQL,
     "leader_top_wicket_takers": v.LEADER_TOP_WICKET_TAKERS_SQL,
