@@ -18,7 +18,9 @@ are packed once each.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,7 +38,9 @@ from crease.llm.words import chunks, split
 
 SEQUENCE = 2048
 GROUP = 4096  # pieces packed together
+_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]+)")
 _CACHE = 600_000  # words whose ids a worker remembers
+_BATCH = 4_000  # words given to the tokenizer at once; its results are far larger than the ids
 
 
 class Encoder:
@@ -55,13 +59,16 @@ class Encoder:
         # The strings of special tokens are case-sensitive; other words are lower-cased by the tokenizer in any case.
         special = pc.any(pc.match_substring(texts, "<|")).as_py()
         words = split(texts, lower=not special)
-        vocabulary = words.vocabulary.to_pylist()
-        if len(self.ids) + len(vocabulary) > _CACHE:
-            self.ids = {}
-        new = [w for w in vocabulary if w not in self.ids]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-        ids = [self.ids[w] for w in vocabulary]
+        # Letters and the punctuation after them are tokenised apart, so a word is new only once.
+        parts = [m.groups() if (m := _WORD.fullmatch(w)) else (w,) for w in words.vocabulary.to_pylist()]
+        new = list({p for word in parts for p in word if p not in self.ids})
+        if len(self.ids) + len(new) > _CACHE:
+            self.ids, new = {}, list({p for word in parts for p in word})
+        for start in range(0, len(new), _BATCH):
+            batch = new[start : start + _BATCH]
+            for part, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                self.ids[part] = array("I", found.ids).tobytes()
+        ids = [b"".join([self.ids[p] for p in word]) for word in parts]
         for start, end in zip(words.bounds[:-1], words.bounds[1:]):
             yield b"".join([ids[c] for c in words.codes[start:end].tolist()])
 
