@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, language, packing, sharding, simhash, toxicity
+from crease.llm import decontamination, language, licenses, packing, recurrent, search, sharding, simhash, toxicity
 from crease.llm.common import fold
 from crease.sources.tables import read_table
 
@@ -81,3 +81,25 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("language_score").alias("score"),
         "is_rejected",
     )
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan(read_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product with each fiftieth vector, in integer weights."""
+    vectors = search.quantized(read_table(spark, base_dir, "embeddings"))
+    found = search.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a language model trained on four fifths of them."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 1
+    model = recurrent.fit(docs.where(~held_out))
+    return recurrent.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
