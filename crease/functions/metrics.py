@@ -179,3 +179,9 @@ def fixed(value: ColumnOrName, digits: int, null_text: str | None = None) -> Col
     # format_string prints null as text, so nulls are handled before formatting.
     text = F.when(v.isNotNull(), F.format_string(f"%.{digits}f", F.round(v, digits)))
     return text if null_text is None else F.coalesce(text, F.lit(null_text))
+
+
+def direction(change: ColumnOrName, lower_is_better: bool = False) -> Column:
+    """``up``, ``down`` or ``flat``: whether a change is for the better, for economy rates with ``lower_is_better``."""
+    gain = -col(change) if lower_is_better else col(change)
+    return F.when(gain > 0, F.lit("up")).when(gain < 0, F.lit("down")).when(gain.isNotNull(), F.lit("flat"))

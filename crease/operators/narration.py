@@ -14,11 +14,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease import config
+from crease.functions.metrics import fixed
 
 # Reply layout: "INSIGHT: <text> RECOMMENDED ACTION: <text>" (markers are case-sensitive).
 INSIGHT_PATTERN = r"(?s)INSIGHT:\s*(.*?)\s*RECOMMENDED ACTION:"
 ACTION_PATTERN = r"(?s)RECOMMENDED ACTION:\s*(.*)"
 
+# The request to the text model, line by line; its reply has the layout above.
+PROMPT_LINES = [
+    "You are a cricket performance analyst and team selector. Analyse this player anomaly and respond in exactly this format with no extra text:",
+    "INSIGHT: [2-3 sentences explaining what is happening and why it matters. Use cricket terminology.]",
+    "RECOMMENDED ACTION: [One specific, actionable recommendation for the team management. For batters: batting order, role, "
+    "phase to use/avoid. For bowlers: spell length, phase to bowl, matchup to target. Be direct and prescriptive.]",
+    "",
+]
+# Facts that follow: title, column, and decimals of a fraction.
+PROMPT_FACTS = [
+    ("Player", "player", None),
+    ("Role", "entity_type", None),
+    ("Anomaly type", "anomaly_type", None),
+    ("Severity", "severity", None),
+    ("Career average metric", "career_metric", 1),
+    ("Recent form metric (last 10 matches)", "recent_metric", 1),
+    ("Change (delta)", "sr_delta", 1),
+    ("Z-score (standard deviations from career norm)", "sr_zscore", 2),
+    ("Career dot ball %", "career_dot_pct", 1),
+    ("Recent dot ball %", "recent_dot_pct", 1),
+    ("Matches analysed (recent window)", "recent_matches", None),
+    ("Career matches", "career_matches", None),
+]
+MATCHUP_PROMPT = (
+    "You are a T20 cricket analyst. Batter: %s. Bowler: %s. Head to head: %s balls, %s runs, strike rate %s, %s dismissals, "
+    "dot ball %%: %s%%. Write exactly 2 sentences: one tactical recommendation for the captain and one about the key moment to use this bowler."
+)
+
 NARRATIVE_COLUMNS = [
     "player",
     "player_id",
@@ -66,6 +95,24 @@ ROUTED_COLUMNS = [
 ]
 
 
+def prompts(feed: DataFrame) -> DataFrame:
+    """The text model's prompt for each flagged player; missing values read "None"."""
+    facts = []
+    for title, name, decimals in PROMPT_FACTS:
+        value = F.col(name) if decimals is None else F.round(name, decimals)
+        facts.append(F.concat(F.lit(f"{title}: "), F.coalesce(value.cast("string"), F.lit("None"))))
+    prompt = F.concat_ws("\n", *map(F.lit, PROMPT_LINES), *facts)
+    return feed.filter("anomaly_flag").select("player", "player_id", "entity_type", prompt.alias("prompt"))
+
+
+def matchup_prompts(matchup: DataFrame) -> DataFrame:
+    """The text model's prompt for the tactical brief of each batter-bowler pair."""
+    rates = [fixed(c, 1, "None") for c in ("strike_rate", "dot_pct")]
+    prompt = F.format_string(MATCHUP_PROMPT, "batter", "bowler", "balls", "runs", rates[0], "dismissals", rates[1])
+    named = matchup.filter(F.col("batter").isNotNull() & F.col("bowler").isNotNull())
+    return named.select("batter", "batter_id", "bowler", "bowler_id", prompt.alias("prompt"))
+
+
 def latest_replies(replies: DataFrame) -> DataFrame:
     """The latest reply per (player_id, entity_type): greatest requested_at,
     then greatest reply_id.  A max over a struct is a partial aggregate, so

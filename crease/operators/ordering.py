@@ -20,14 +20,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.sources.sinks import new_run_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order`` (ties broken arbitrarily but
-    consistently within one run)."""
-    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.withColumns(
+    consistently within one run).
+
+    The sorted rows are written once and read twice: sorting them again would
+    draw other range boundaries, and rows would no longer match their offsets."""
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    path = new_run_dir(df.sparkSession, "ranked")
+    numbered.write.mode("overwrite").parquet(path)
+    ids = df.sparkSession.read.schema(numbered.schema).parquet(path).withColumns(
         {"_part": F.shiftright(F.col("_mid"), _ROW_BITS), "_row": F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)}
     )
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -403,8 +403,9 @@ SELECT event_name, season, count(DISTINCT match_id) AS matches, count(*) AS deli
 FROM silver GROUP BY event_name, season"""
 
 TOSS_DECISION_OUTCOME_SQL = f"""WITH {SILVER_CTES},
-m AS (SELECT DISTINCT match_id, toss_winner, toss_decision, match_winner FROM silver
-      WHERE toss_winner IS NOT NULL AND toss_decision IS NOT NULL AND match_winner IS NOT NULL)
+m AS (SELECT DISTINCT ON (match_id, toss_decision) match_id, toss_winner, toss_decision, match_winner FROM silver
+      WHERE toss_winner IS NOT NULL AND toss_decision IS NOT NULL AND match_winner IS NOT NULL
+      ORDER BY match_id, toss_decision, toss_winner, match_winner)
 SELECT toss_decision, count(*) AS matches, count(*) FILTER (WHERE match_winner = toss_winner) AS toss_winner_won,
   {ratio('count(*) FILTER (WHERE match_winner = toss_winner)', 'count(*)', '100')} AS win_pct
 FROM m GROUP BY toss_decision"""
@@ -522,7 +523,9 @@ CHASE_PRESSURE_CURVE_SQL = f"""WITH {SILVER_CTES},
 o AS (SELECT match_id, innings_number, over_number, sum(runs_total) AS r, count(*) FILTER (WHERE is_wicket) AS w,
         count(*) FILTER (WHERE is_legal) AS l
       FROM silver WHERE innings_number IN (0, 1) GROUP BY match_id, innings_number, over_number),
-f AS (SELECT match_id, sum(r) + 1 AS target FROM o WHERE innings_number = 0 GROUP BY match_id),
+d AS (SELECT match_id, bool_or(is_dl_match) AS revised FROM silver WHERE innings_number IN (0, 1) GROUP BY match_id),
+f AS (SELECT match_id, CASE WHEN NOT revised THEN sum(r) + 1 END AS target
+      FROM o JOIN d USING (match_id) WHERE innings_number = 0 GROUP BY match_id, revised),
 c AS (SELECT match_id, over_number,
         sum(r) OVER (PARTITION BY match_id ORDER BY over_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS runs,
         sum(w) OVER (PARTITION BY match_id ORDER BY over_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wickets,
@@ -531,7 +534,8 @@ c AS (SELECT match_id, over_number,
       FROM o WHERE innings_number = 1)
 SELECT c.match_id, CAST(over_number AS INTEGER) AS over_number, CAST(runs AS BIGINT) AS runs, CAST(wickets AS BIGINT) AS wickets,
   CAST(legal_balls AS BIGINT) AS legal_balls, CAST(target AS BIGINT) AS target,
-  CAST(greatest(target - runs, 0) AS BIGINT) AS runs_needed, CAST(120 - legal_balls AS BIGINT) AS balls_left,
+  CAST(CASE WHEN target IS NOT NULL THEN greatest(target - runs, 0) END AS BIGINT) AS runs_needed,
+  CAST(CASE WHEN target IS NOT NULL THEN 120 - legal_balls END AS BIGINT) AS balls_left,
   CASE WHEN target - runs > 0 AND 120 - legal_balls > 0 THEN round((target - runs)::DOUBLE / (120 - legal_balls) * 6, 2) END AS required_rate,
   final >= target AS chase_reached_target
 FROM c JOIN f ON c.match_id = f.match_id"""

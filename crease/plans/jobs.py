@@ -171,6 +171,16 @@ def narrate_parse_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     return _staged(spark, base_dir).narratives
 
 
+def narrate_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text model's prompt for every flagged player."""
+    return narration.prompts(_staged(spark, base_dir).anomaly_feed)
+
+
+def matchup_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text model's prompt for every batter-bowler pair."""
+    return narration.matchup_prompts(_gold(spark, base_dir).matchup)
+
+
 def reply_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     g = _staged(spark, base_dir)
     return narration.reply_coverage(narration.narrate_with_reply(g.anomaly_feed, g.inputs.model_replies))

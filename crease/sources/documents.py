@@ -5,7 +5,7 @@ binary content), as Spark's ``binaryFile`` source produces it.  Ingestion runs
 in two passes so that the expensive full parse happens once per kept file:
 
 1. *Index*: every ``*.json`` file is parsed against a tiny schema (only
-   ``info.dates`` plus the corrupt-record column).  That classifies each
+   ``info.dates``).  That classifies each
    version as counting, ``malformed_json`` or ``empty_dates`` and yields a
    small table of (match_id, path, modification_time, status).
 2. *Load*: the latest counting version of each match (modification time,
@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from crease.sources.tables import BRONZE_COLUMNS
 
 S = T.StringType()
-I = T.IntegerType()
 
 WICKET = T.StructType([T.StructField("player_out", S), T.StructField("kind", S)])
 DELIVERY = T.StructType(
@@ -36,11 +35,12 @@ DELIVERY = T.StructType(
         T.StructField("batter", S),
         T.StructField("bowler", S),
         T.StructField("non_striker", S),
-        T.StructField("runs", T.StructType([T.StructField("batter", I), T.StructField("extras", I), T.StructField("total", I)])),
+        # Numbers are read as their text, so 1.0 is not lost; see whole_number().
+        T.StructField("runs", T.StructType([T.StructField("batter", S), T.StructField("extras", S), T.StructField("total", S)])),
         T.StructField(
             "extras",
             T.StructType(
-                [T.StructField("wides", I), T.StructField("noballs", I), T.StructField("byes", I), T.StructField("legbyes", I)]
+                [T.StructField("wides", S), T.StructField("noballs", S), T.StructField("byes", S), T.StructField("legbyes", S)]
             ),
         ),
         T.StructField("wickets", T.ArrayType(WICKET)),
@@ -73,9 +73,10 @@ INFO = T.StructType(
 )
 CORRUPT = "_corrupt_record"
 DOCUMENT_SCHEMA = T.StructType([T.StructField("info", INFO), T.StructField("innings", T.ArrayType(INNINGS)), T.StructField(CORRUPT, S)])
-INDEX_SCHEMA = T.StructType(
-    [T.StructField("info", T.StructType([T.StructField("dates", T.ArrayType(S))])), T.StructField(CORRUPT, S)]
-)
+# A document is one JSON object and nothing else.  Inside brackets it must be the only element, and every value of
+# ``info`` is accepted as text.
+OBJECT_SCHEMA = "array<struct<info: string>>"
+DATES_SCHEMA = "struct<dates: array<string>>"
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 JSON_SUFFIX = ".json"
@@ -97,7 +98,8 @@ def index(match_files: DataFrame) -> DataFrame:
     is_json.
     """
     is_json = F.col("path").endswith(JSON_SUFFIX)
-    doc = F.from_json(F.col("content").cast("string"), INDEX_SCHEMA, PARSE_OPTIONS)
+    text = F.col("content").cast("string")
+    doc = F.from_json(F.concat(F.lit("["), text, F.lit("]")), OBJECT_SCHEMA)
     # Every listed row is parsed where it lies; only the small index rows are
     # de-duplicated, so file contents are never shuffled for classification.
     parsed = match_files.select(
@@ -107,8 +109,10 @@ def index(match_files: DataFrame) -> DataFrame:
         is_json.alias("is_json"),
         F.when(is_json, doc).alias("_doc"),
     )
-    malformed = F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
-    empty_dates = F.coalesce(F.size("_doc.info.dates") == 0, F.lit(False))
+    one_object = F.coalesce((F.size("_doc") == 1) & F.get("_doc", 0).isNotNull(), F.lit(False))
+    malformed = ~one_object
+    dates = F.from_json(F.get("_doc", 0)["info"], DATES_SCHEMA)["dates"]
+    empty_dates = F.coalesce((F.size(dates) == 0) & dates.isNotNull(), F.lit(False))
     reason = F.when(F.col("is_json") & malformed, F.lit(MALFORMED)).when(F.col("is_json") & empty_dates, F.lit(EMPTY_DATES))
     rows = parsed.select(
         "path",
@@ -135,6 +139,19 @@ def quarantine(idx: DataFrame) -> DataFrame:
     return idx.filter(F.col("reason").isNotNull()).select("path", "modification_time", "match_id", "length", "reason")
 
 
+def whole_number(value: F.Column) -> F.Column:
+    """Whole number written in any JSON form (``1``, ``1.0``, ``"1"``); null if it is none."""
+    number = value.try_cast("double")
+    return F.when(number == F.floor(number), number.try_cast("int"))
+
+
+def _runs(value: F.Column) -> F.Column:
+    """Runs of a ball: 0 if the document leaves them out, null if it gives something other than a whole number.
+
+    The bronze quality checks report such nulls."""
+    return F.when(value.isNull(), F.lit(0)).otherwise(whole_number(value))
+
+
 def flatten(docs: DataFrame) -> DataFrame:
     """Parsed documents (match_id, doc) → one row per delivery (36 columns)."""
     info = F.col("doc.info")
@@ -175,13 +192,13 @@ def flatten(docs: DataFrame) -> DataFrame:
         "bowler": d["bowler"],
         "bowler_id": F.col("_people")[d["bowler"]],
         "non_striker": d["non_striker"],
-        "runs_batter": F.coalesce(d["runs"]["batter"], F.lit(0)),
-        "runs_extras": F.coalesce(d["runs"]["extras"], F.lit(0)),
-        "runs_total": F.coalesce(d["runs"]["total"], F.lit(0)),
-        "extras_wides": d["extras"]["wides"],
-        "extras_noballs": d["extras"]["noballs"],
-        "extras_byes": d["extras"]["byes"],
-        "extras_legbyes": d["extras"]["legbyes"],
+        "runs_batter": _runs(d["runs"]["batter"]),
+        "runs_extras": _runs(d["runs"]["extras"]),
+        "runs_total": _runs(d["runs"]["total"]),
+        "extras_wides": whole_number(d["extras"]["wides"]),
+        "extras_noballs": whole_number(d["extras"]["noballs"]),
+        "extras_byes": whole_number(d["extras"]["byes"]),
+        "extras_legbyes": whole_number(d["extras"]["legbyes"]),
         "is_wicket": F.coalesce(F.size(d["wickets"]) > 0, F.lit(False)),
         "wicket_kind": first_wicket["kind"],
         "player_out": first_wicket["player_out"],

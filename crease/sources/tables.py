@@ -84,6 +84,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The player registry from a CSV file with a header line; empty fields are null."""
+    return spark.read.schema(REGISTRY_SCHEMA).options(header="true", multiLine="true", escape='"').csv(path)
+
+
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Listing of the JSON documents at any depth below ``path``: path, modification_time, length, content."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.json").load(path)
+    return files.withColumnRenamed("modificationTime", "modification_time")
+
+
 class Inputs:
     """The input tables of one base folder, read lazily on first use."""
 

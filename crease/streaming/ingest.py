@@ -16,8 +16,6 @@ aggregated per batter id.  The complete result is rewritten each batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +43,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(folder, name)
-    if os.path.isdir(path.removeprefix("file:")):
+    # Spark's own listing tells a folder of part files from a single file on any store.
+    listed = spark.read.schema(schema).parquet(path).inputFiles()
+    if not any(file.endswith(f"/{name}.parquet") for file in listed):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
