@@ -108,9 +108,12 @@ def fit(labelled: DataFrame, per_language: int = 500, centroids: int = 4) -> Cen
     their ids.  Rows without text or language are left out; a language with one
     text has one centroid."""
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    # A hashed share of each language holds about twice the ids needed, so no task ranks all ids of a common language.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(1 << 30)) / (1 << 30)
+    likely = known.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("size") < 2 * per_language)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # Spark keeps the first per_language ids of each language in every task before it shuffles.
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+    chosen = likely.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
     sample = stage(known.join(chosen.select("doc_id"), "doc_id", "left_semi"), "language-sample")
 
     def document_frequency(rows: pd.DataFrame) -> pd.DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 8 << 20  # text per chunk; a longer text is a chunk of its own
+CHUNK_BYTES = 4 << 20  # text per chunk; a longer text is a chunk of its own
 
 
 @dataclass
