@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crease import config
 from crease.functions import metrics as m
-from crease.operators.ordering import rolling_over_rows
+from crease.operators.ordering import latest_means, rolling_over_rows
 
 # Grouping of one batter innings; nulls group together.
 INNINGS_KEYS = [
@@ -122,6 +122,14 @@ def form_order(player_col: str, tie_breakers: list[str]) -> list[F.Column]:
     return [F.col("match_date").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
 
 
+def latest_form(
+    innings: DataFrame, id_col: str, player_col: str, metrics: dict[str, str], rows: int, tie_breakers: list[str] = TIE_BREAKERS
+) -> DataFrame:
+    """Rolling means at each player id's latest innings, from its last ``rows`` innings alone."""
+    order = ["match_date", "match_id", "innings_number", player_col] + tie_breakers
+    return latest_means(innings.filter(F.col(id_col).isNotNull()), id_col, order, metrics, rows)
+
+
 def rolling_with_rank(
     df: DataFrame, id_col: str, player_col: str, metrics: dict[str, str], rows: int, tie_breakers: list[str] = TIE_BREAKERS
 ) -> DataFrame:
@@ -263,9 +271,8 @@ def career_core(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> Da
             "fifties": F.when(has_id, F.col("_fifties")),
         }
     )
-    latest = rolling_form(innings, t).filter(F.col("match_rank") == 1).select(
-        "batter_id", "rolling_avg_sr", "rolling_avg_boundary_pct"
-    )
+    form = {"rolling_avg_sr": "strike_rate", "rolling_avg_boundary_pct": "boundary_pct"}
+    latest = latest_form(innings, "batter_id", "batter", form, t.rolling_rows)
     joined = per_player.join(latest, on="batter_id", how="left")
     score = m.consistency_score("career_stddev_sr", "career_avg_sr")
     delta = F.round(F.col("rolling_avg_sr") - F.col("career_avg_sr"), 2)

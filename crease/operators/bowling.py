@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crease import config
 from crease.functions import metrics as m
-from crease.operators.batting import attach_registry, recent_rows, rolling_with_rank
+from crease.operators.batting import attach_registry, latest_form, recent_rows, rolling_with_rank
 
 INNINGS_KEYS = [
     "bowler",
@@ -140,7 +140,7 @@ def career_core(innings: DataFrame, t: config.Thresholds = config.DEFAULT) -> Da
             "career_stddev_economy": F.when(has_id, F.col("_sd_econ")),
         }
     )
-    latest = rolling_form(innings, t).filter(F.col("match_rank") == 1).select("bowler_id", "rolling_avg_economy")
+    latest = latest_form(innings, "bowler_id", "bowler", {"rolling_avg_economy": "economy"}, t.rolling_rows, TIE_BREAKERS)
     joined = per_player.join(latest, on="bowler_id", how="left")
     out = joined.withColumns(
         {

@@ -11,7 +11,8 @@ Several gold tables read silver and the innings rollups more than once
 each consumer prunes different columns, Spark cannot reuse one exchange for
 all of them and would rebuild silver per consumer.  With ``stage_dir`` set,
 silver and the two innings tables are written once as Parquet under that
-folder and read back, which also cuts the lineage so a lost executor re-reads
+folder and read back, and so are the careers.  A job that needs one side only
+(``shared=False``) stages its innings table alone, never silver.  Staging also cuts the lineage so a lost executor re-reads
 a stored table instead of recomputing from the raw deliveries.
 """
 
@@ -40,16 +41,19 @@ class Gold:
         thresholds: config.Thresholds = config.DEFAULT,
         deliveries: DataFrame | None = None,
         stage_dir: str | None = None,
+        shared: bool = True,
     ):
         self.inputs = inputs
         self.run_ts = run_ts or now_text()
         self.t = thresholds
         self._deliveries = deliveries
         self.stage_dir = stage_dir
+        self.shared = shared
 
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once under the stage folder and read it back."""
-        if self.stage_dir is None:
+    def _stage(self, name: str, df: DataFrame, always: bool = True) -> DataFrame:
+        """Write ``df`` once under the stage folder and read it back; unless
+        ``always``, only if several tables are built from it (``shared``)."""
+        if self.stage_dir is None or not (always or self.shared):
             return df
         path = f"{self.stage_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
@@ -61,7 +65,7 @@ class Gold:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return self._stage("silver", silver.enrich(self.deliveries, self.t))
+        return self._stage("silver", silver.enrich(self.deliveries, self.t), always=False)
 
     @cached_property
     def batter_innings(self) -> DataFrame:
@@ -73,7 +77,7 @@ class Gold:
 
     @cached_property
     def batter_career(self) -> DataFrame:
-        return batting.career(self.batter_innings, self.inputs.registry, self.t)
+        return self._stage("batter_career", batting.career(self.batter_innings, self.inputs.registry, self.t), always=False)
 
     @cached_property
     def batter_by_phase(self) -> DataFrame:
@@ -93,7 +97,7 @@ class Gold:
 
     @cached_property
     def bowler_career(self) -> DataFrame:
-        return bowling.career(self.bowler_by_match, self.inputs.registry, self.t)
+        return self._stage("bowler_career", bowling.career(self.bowler_by_match, self.inputs.registry, self.t), always=False)
 
     @cached_property
     def bowler_by_phase(self) -> DataFrame:

@@ -34,6 +34,12 @@ def _staged(spark: SparkSession, base_dir: str, run_ts: str | None = None, thres
     return Gold(Inputs(spark, base_dir), run_ts, thresholds, stage_dir=sinks.new_run_dir(spark, "stage"))
 
 
+def _one_side(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> Gold:
+    """Gold tables for queries about batters or bowlers alone: silver has one
+    reader, so only the innings rollup is written."""
+    return Gold(Inputs(spark, base_dir), run_ts, stage_dir=sinks.new_run_dir(spark, "stage"), shared=False)
+
+
 # ---------------------------------------------------------------- silver
 
 
@@ -70,7 +76,7 @@ def form_rolling_batter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_batter_career(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _staged(spark, base_dir).batter_career
+    return _one_side(spark, base_dir).batter_career
 
 
 def gold_batter_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +115,7 @@ def form_rolling_bowler(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_bowler_career(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _staged(spark, base_dir).bowler_career
+    return _one_side(spark, base_dir).bowler_career
 
 
 def gold_bowler_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,11 +155,11 @@ def registry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomaly_batter_scores(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _staged(spark, base_dir, run_ts).batter_scores
+    return _one_side(spark, base_dir, run_ts).batter_scores
 
 
 def anomaly_bowler_scores(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _staged(spark, base_dir, run_ts).bowler_scores
+    return _one_side(spark, base_dir, run_ts).bowler_scores
 
 
 def gold_anomaly_feed(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
@@ -307,19 +313,19 @@ def approx_match_sr_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dash_batter_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_batter_kpis(_staged(spark, base_dir).batter_career)
+    return serving.dash_batter_kpis(_one_side(spark, base_dir).batter_career)
 
 
 def dash_bowler_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_bowler_kpis(_staged(spark, base_dir).bowler_career)
+    return serving.dash_bowler_kpis(_one_side(spark, base_dir).bowler_career)
 
 
 def dash_batter_table_top50(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_batter_table(_staged(spark, base_dir).batter_career)
+    return serving.dash_batter_table(_one_side(spark, base_dir).batter_career)
 
 
 def dash_bowler_table_top50(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.dash_bowler_table(_staged(spark, base_dir).bowler_career)
+    return serving.dash_bowler_table(_one_side(spark, base_dir).bowler_career)
 
 
 def dash_batter_phase_averages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -339,11 +345,11 @@ def dash_severity_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def leader_top_run_scorers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.leader_top_run_scorers(_staged(spark, base_dir).batter_career)
+    return serving.leader_top_run_scorers(_one_side(spark, base_dir).batter_career)
 
 
 def leader_top_wicket_takers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.leader_top_wicket_takers(_staged(spark, base_dir).bowler_career)
+    return serving.leader_top_wicket_takers(_one_side(spark, base_dir).bowler_career)
 
 
 def leader_hot_form(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,15 +364,15 @@ def leader_death_specialists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_player_list_batters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.player_list(_staged(spark, base_dir).batter_career, "batter", "batter_id")
+    return serving.player_list(_one_side(spark, base_dir).batter_career, "batter", "batter_id")
 
 
 def serve_player_list_bowlers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.player_list(_staged(spark, base_dir).bowler_career, "bowler", "bowler_id")
+    return serving.player_list(_one_side(spark, base_dir).bowler_career, "bowler", "bowler_id")
 
 
 def serve_batter_card(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    return serving.batter_card(_staged(spark, base_dir).batter_career, name)
+    return serving.batter_card(_one_side(spark, base_dir).batter_career, name)
 
 
 def serve_batter_role(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,7 +384,7 @@ def serve_batter_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_batter_trend(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    g = _staged(spark, base_dir)
+    g = _one_side(spark, base_dir)
     return serving.batter_trend(g.batter_by_match, g.batter_career, name)
 
 
@@ -388,11 +394,11 @@ def serve_batter_phase_split(spark: SparkSession, base_dir: str, name: str | Non
 
 
 def serve_bowler_card(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    return serving.bowler_card(_staged(spark, base_dir).bowler_career, name)
+    return serving.bowler_card(_one_side(spark, base_dir).bowler_career, name)
 
 
 def serve_bowler_trend(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    g = _staged(spark, base_dir)
+    g = _one_side(spark, base_dir)
     return serving.bowler_trend(g.bowler_by_match, g.bowler_career, name)
 
 
@@ -438,7 +444,7 @@ def serve_dangermen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_trend_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = _staged(spark, base_dir)
+    g = _one_side(spark, base_dir)
     return serving.trend_bands(g.batter_by_match, g.batter_career)
 
 

@@ -43,3 +43,20 @@ def test_global_rank_is_a_permutation(spark):
     rows = sorted(make_rows(500), key=lambda r: (r[3] is None, -(r[3] or 0), r[1]))
     assert got == [r[1] for r in rows]
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 501))
+
+
+def test_career_form_equals_latest_rolling_row(spark, data_root):
+    from crease.operators import batting, bowling
+    from crease.plans.gold import Gold
+    from crease.sources.tables import Inputs
+
+    gold = Gold(Inputs(spark, f"{data_root}/odd"))
+    for operator, innings, who, form in (
+        (batting, gold.batter_innings, "batter", {"rolling_avg_sr": "strike_rate", "rolling_avg_boundary_pct": "boundary_pct"}),
+        (bowling, gold.bowler_by_match, "bowler", {"rolling_avg_economy": "economy"}),
+    ):
+        stored = innings.persist()
+        expected = operator.rolling_form(stored).filter("match_rank = 1").select(f"{who}_id", *form)
+        got = batting.latest_form(stored, f"{who}_id", who, form, 10, operator.TIE_BREAKERS)
+        assert sorted(got.collect()) == sorted(expected.collect()) and got.count() > 50
+        stored.unpersist()
