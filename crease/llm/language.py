@@ -111,7 +111,8 @@ def fit(labelled: DataFrame, per_language: int = 500, centroids: int = 4) -> Cen
     # A hashed share of each language holds about twice the ids needed, so no task ranks all ids of a common language.
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
     share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(1 << 30)) / (1 << 30)
-    likely = known.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("size") < 2 * per_language)
+    # One row for each language, of which the model itself holds several vectors.
+    likely = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(share * F.col("size") < 2 * per_language)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = likely.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
     sample = stage(known.join(chosen.select("doc_id"), "doc_id", "left_semi"), "language-sample")
