@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crease import config
 from crease.operators import anomaly, audit, batting, bowling, narration, profiles, quality, silver
 from crease.plans import refresh, serving
-from crease.plans.gold import Gold
+from crease.plans.gold import Gold, now_text
 from crease.sources import documents, sinks
 from crease.sources.tables import Inputs
 from crease.streaming import ingest
@@ -40,12 +40,20 @@ def _one_side(spark: SparkSession, base_dir: str, run_ts: str | None = None) ->
     return Gold(Inputs(spark, base_dir), run_ts, stage_dir=sinks.new_run_dir(spark, "stage"), shared=False)
 
 
+def _home(spark: SparkSession, base_dir: str, warehouse: str | None) -> str:
+    """Where a job stores its table or log: ``warehouse``, or the folder kept for the tables of ``base_dir``."""
+    return warehouse or sinks.warehouse_dir(spark, base_dir)
+
+
 # ---------------------------------------------------------------- silver
 
 
-def silver_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Male T20 balls outside super overs with typed flags and positions."""
-    return _gold(spark, base_dir).silver
+def silver_enrich(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Male T20 balls outside super overs with typed flags and positions; stores the table and logs its checks."""
+    home, g = _home(spark, base_dir, warehouse), _gold(spark, base_dir, run_ts)
+    stored = sinks.store(g.silver, f"{home}/silver", refresh.SILVER_FOLDERS, refresh.SILVER_CLUSTER)
+    refresh.log_checks(quality.silver_checks(stored, g.deliveries, g.run_ts), home, g.run_ts)
+    return stored
 
 
 def silver_phase_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,8 +83,9 @@ def form_rolling_batter(spark: SparkSession, base_dir: str) -> DataFrame:
     return batting.rolling_form(_gold(spark, base_dir).batter_by_match)
 
 
-def gold_batter_career(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _one_side(spark, base_dir).batter_career
+def gold_batter_career(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Career table of batters with registry keys, stored in one write."""
+    return sinks.store(_one_side(spark, base_dir).batter_career, f"{_home(spark, base_dir, warehouse)}/batter_career")
 
 
 def gold_batter_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,8 +123,9 @@ def form_rolling_bowler(spark: SparkSession, base_dir: str) -> DataFrame:
     return bowling.rolling_form(_gold(spark, base_dir).bowler_by_match)
 
 
-def gold_bowler_career(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _one_side(spark, base_dir).bowler_career
+def gold_bowler_career(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Career table of bowlers with registry keys, stored in one write."""
+    return sinks.store(_one_side(spark, base_dir).bowler_career, f"{_home(spark, base_dir, warehouse)}/bowler_career")
 
 
 def gold_bowler_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,9 +147,11 @@ def bowler_wicket_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- registry
 
 
-def gold_registry_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Registry keys of every career batter and bowler, one row each."""
-    g = _staged(spark, base_dir)
+def gold_registry_enrich(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Registry keys of every career batter and bowler, one row each; stores both career tables with them."""
+    g, home = _staged(spark, base_dir), _home(spark, base_dir, warehouse)
+    g.batter_career = sinks.store(g.batter_career, f"{home}/batter_career")
+    g.bowler_career = sinks.store(g.bowler_career, f"{home}/bowler_career")
     cols = ["unique_name", "key_cricinfo", "key_cricketarchive", "cricinfo_url"]
     bat = g.batter_career.select(F.lit("batter").alias("entity_type"), F.col("batter").alias("player"), F.col("batter_id").alias("player_id"), *cols)
     bowl = g.bowler_career.select(F.lit("bowler").alias("entity_type"), F.col("bowler").alias("player"), F.col("bowler_id").alias("player_id"), *cols)
@@ -162,8 +174,9 @@ def anomaly_bowler_scores(spark: SparkSession, base_dir: str, run_ts: str | None
     return _one_side(spark, base_dir, run_ts).bowler_scores
 
 
-def gold_anomaly_feed(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _staged(spark, base_dir, run_ts).anomaly_feed
+def gold_anomaly_feed(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Deviation of every career player's recent form from their own baseline, stored as one feed."""
+    return sinks.store(_staged(spark, base_dir, run_ts).anomaly_feed, f"{_home(spark, base_dir, warehouse)}/anomaly_feed")
 
 
 def anomaly_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,8 +186,9 @@ def anomaly_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- narration and routing
 
 
-def narrate_parse_replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _staged(spark, base_dir).narratives
+def narrate_parse_replies(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Flagged players with their latest parsed model reply; stores the narratives."""
+    return sinks.store(_staged(spark, base_dir).narratives, f"{_home(spark, base_dir, warehouse)}/narratives")
 
 
 def narrate_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,18 +206,22 @@ def reply_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return narration.reply_coverage(narration.narrate_with_reply(g.anomaly_feed, g.inputs.model_replies))
 
 
-def route_actions(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    return _staged(spark, base_dir, run_ts).actions
+def route_actions(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """The run's routing decisions, appended to the action audit log."""
+    g = _staged(spark, base_dir, run_ts)
+    return refresh.log_actions(g.actions, _home(spark, base_dir, warehouse), g.run_ts)
 
 
-def route_alerts(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
+def route_alerts(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Players routed to ALERT in this run; rewrites the alerts table, also when there are none."""
     g = _staged(spark, base_dir, run_ts)
-    return narration.routed(g.narratives, "ALERT", g.run_ts, g.t)
+    return sinks.store(narration.routed(g.narratives, "ALERT", g.run_ts, g.t), f"{_home(spark, base_dir, warehouse)}/alerts")
 
 
-def route_watchlist(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
+def route_watchlist(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Players routed to WATCHLIST in this run; rewrites the watchlist table, also when there are none."""
     g = _staged(spark, base_dir, run_ts)
-    return narration.routed(g.narratives, "WATCHLIST", g.run_ts, g.t)
+    return sinks.store(narration.routed(g.narratives, "WATCHLIST", g.run_ts, g.t), f"{_home(spark, base_dir, warehouse)}/watchlist")
 
 
 def route_run_summary(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
@@ -241,19 +259,22 @@ def dash_recent_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def bronze_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
+def bronze_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Checks of the delivery table, appended to the quality log."""
     g = _gold(spark, base_dir, run_ts)
-    return quality.bronze_checks(g.deliveries, g.run_ts)
+    return refresh.log_checks(quality.bronze_checks(g.deliveries, g.run_ts), _home(spark, base_dir, warehouse), g.run_ts, ["bronze"])
 
 
-def silver_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
-    g = _staged(spark, base_dir, run_ts)
-    return quality.silver_checks(g.silver, g.deliveries, g.run_ts)
+def silver_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Checks of the silver table, appended to the quality log."""
+    g = _gold(spark, base_dir, run_ts)
+    return refresh.log_checks(quality.silver_checks(g.silver, g.deliveries, g.run_ts), _home(spark, base_dir, warehouse), g.run_ts, ["silver"])
 
 
-def gold_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
+def gold_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Checks of the gold tables, appended to the quality log."""
     g = _staged(spark, base_dir, run_ts)
-    return quality.gold_checks(
+    checks = quality.gold_checks(
         g.batter_career,
         g.bowler_career,
         g.batter_by_match,
@@ -264,6 +285,7 @@ def gold_quality_checks(spark: SparkSession, base_dir: str, run_ts: str | None =
         g.anomaly_feed,
         g.run_ts,
     )
+    return refresh.log_checks(checks, _home(spark, base_dir, warehouse), g.run_ts, refresh.GOLD_TABLES)
 
 
 # ---------------------------------------------------------------- profiles
@@ -451,21 +473,32 @@ def serve_trend_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingestion
 
 
-def bronze_ingest_match_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.ingest(Inputs(spark, base_dir).match_files)
+def bronze_ingest_match_files(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Delivery rows of the landing documents.
+
+    Stores them and the unreadable documents, and logs the checks of the new table."""
+    home, files, run_ts = f"{_home(spark, base_dir, warehouse)}/landed", Inputs(spark, base_dir).match_files, run_ts or now_text()
+    idx = sinks.store(documents.index(files), f"{home}/landing_index")
+    sinks.overwrite(documents.quarantine(idx), f"{home}/quarantine")
+    bronze = sinks.store(documents.ingest(files, idx), f"{home}/bronze", refresh.BRONZE_FOLDERS)
+    refresh.log_checks(quality.bronze_checks(bronze, run_ts), home, run_ts)
+    return bronze
 
 
-def ingest_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.quarantine(documents.index(Inputs(spark, base_dir).match_files))
+def ingest_quarantine(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Landing documents that cannot be read, stored as the quarantine table."""
+    found = documents.quarantine(documents.index(Inputs(spark, base_dir).match_files))
+    return sinks.store(found, f"{_home(spark, base_dir, warehouse)}/quarantine")
 
 
-def ingest_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.file_audit(Inputs(spark, base_dir).match_files)
+def ingest_file_audit(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What became of every landing file, stored as the file audit."""
+    return sinks.store(documents.file_audit(Inputs(spark, base_dir).match_files), f"{_home(spark, base_dir, warehouse)}/file_audit")
 
 
-def bronze_upsert_match_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    i = Inputs(spark, base_dir)
-    return documents.upsert(i.deliveries, i.match_files)
+def bronze_upsert_match_files(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The delivery table with the landing documents merged in; a file is applied once."""
+    return refresh.merge_bronze(Inputs(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "merged"))
 
 
 # ---------------------------------------------------------------- whole runs and streams

@@ -221,13 +221,15 @@ def load_chosen(match_files: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs
 
 
-def ingest(match_files: DataFrame) -> DataFrame:
-    """The delivery fact of the latest counting version of every match."""
-    chosen = chosen_versions(index(match_files))
+def ingest(match_files: DataFrame, idx: DataFrame | None = None) -> DataFrame:
+    """The delivery fact of the latest counting version of every match.
+
+    ``idx`` is the stored result of :func:`index`, if there is one."""
+    chosen = chosen_versions(index(match_files) if idx is None else idx)
     return flatten(load_chosen(match_files, chosen))
 
 
-def upsert(deliveries: DataFrame, match_files: DataFrame) -> DataFrame:
+def upsert(deliveries: DataFrame, match_files: DataFrame, idx: DataFrame | None = None) -> DataFrame:
     """Existing deliveries with every re-delivered match replaced by its
     latest counting version, plus new matches.
 
@@ -235,7 +237,7 @@ def upsert(deliveries: DataFrame, match_files: DataFrame) -> DataFrame:
     the new version has fewer or no deliveries.  The anti join is keyed on
     match_id only; the set of delivered ids is small next to the fact table,
     so AQE broadcasts it when its measured size allows."""
-    chosen = chosen_versions(index(match_files))
+    chosen = chosen_versions(index(match_files) if idx is None else idx)
     kept = deliveries.select(*BRONZE_COLUMNS).join(chosen.select("match_id"), on="match_id", how="left_anti")
     return kept.unionByName(flatten(load_chosen(match_files, chosen)))
 

@@ -10,11 +10,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+EMPTY = "__EMPTY__"  # an empty text in the name of a partition folder, where Spark would store it as null
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,14 +48,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def warehouse_dir(spark: SparkSession, base_dir: str, kind: str = "tables") -> str:
+    """The folder of the stored tables built from the inputs in ``base_dir``, the same on every run."""
+    base = base_dir.rstrip("/")
+    return f"{shared_dir(spark)}/warehouse/{os.path.basename(base)}-{zlib.crc32(base.encode()):08x}/{kind}"
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet.
 
     ``cluster_by`` range-partitions and sorts rows on those columns (after the
     partition columns) so each file covers a narrow key range and Parquet
     min/max statistics skip files for player or date lookups.  Range
-    partitioning samples the data, so a hot key is split across files."""
-    out = df
+    partitioning samples the data, so a hot key is split across files.  Partition
+    columns are text; :func:`read_stored` gives empty ones back as they were."""
+    out = df.withColumns({c: F.when(F.col(c) == "", EMPTY).otherwise(F.col(c)) for c in partition_by or []})
     if cluster_by:
         keys = (partition_by or []) + cluster_by
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -60,6 +72,20 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, c
     writer.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
+    """Read a table written by :func:`overwrite`, with its columns in the order of ``schema``.
+
+    Filters on partition columns still skip whole folders."""
+    names = {c: F.when(F.col(c) != EMPTY, F.col(c)).when(F.col(c) == EMPTY, "").alias(c) for c in partition_by or []}
+    return spark.read.schema(schema).parquet(path).select(*[names.get(c, F.col(c)) for c in schema.names])
+
+
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df`` and return it as stored."""
+    overwrite(df, path, partition_by, cluster_by)
+    return read_stored(df.sparkSession, path, df.schema, partition_by)
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to an append-only log table."""
     df.write.mode("append").parquet(path)
@@ -92,13 +118,20 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).options(multiLine="true", emptyValue="").csv(path)
 
 
-def append_new(df: DataFrame, path: str, key: list[str]) -> None:
-    """Append only rows whose ``key`` is not yet in the table at ``path``."""
-    spark = df.sparkSession
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
     try:
-        existing = spark.read.parquet(path).select(*key)
-    except AnalysisException:  # first run: the table does not exist yet
-        existing = None
-    fresh = df if existing is None else df.join(existing, on=key, how="left_anti")
-    append(fresh, path)
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
+
+def append_new(df: DataFrame, path: str, key: list[str]) -> None:
+    """Append only rows whose ``key`` is not yet in the table at ``path``; nulls equal nulls."""
+    existing = read_if_stored(df.sparkSession, path)
+    if existing is not None:
+        old = existing.select(*[F.col(c).alias(f"_{c}") for c in key]).distinct()
+        df = df.join(old, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]), "left_anti")
+    append(df, path)
