@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import config
-from crease.operators import anomaly, audit, batting, bowling, narration, profiles, quality, silver
-from crease.plans import refresh, serving
+from crease.operators import anomaly, audit, backtest, batting, bowling, corrections, narration, profiles, quality, ratings, silver
+from crease.plans import incremental, pages, refresh, serving
 from crease.plans.gold import Gold, now_text
 from crease.sources import documents, sinks
 from crease.sources.tables import Inputs
@@ -183,6 +183,17 @@ def anomaly_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return anomaly.flag_counts(_staged(spark, base_dir).anomaly_feed)
 
 
+def anomaly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The anomaly feed as it was at each month's end, and whether each flagged change of form lasted."""
+    g = _staged(spark, base_dir)
+    return backtest.replay(g.batter_innings, g.bowler_by_match)
+
+
+def opponent_adjusted_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs per 100 balls of every batter and bowler, allowing for the opponents they faced."""
+    return ratings.opponent_adjusted(_gold(spark, base_dir).silver)
+
+
 # ---------------------------------------------------------------- narration and routing
 
 
@@ -465,6 +476,11 @@ def serve_dangermen(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.dangermen(_gold(spark, base_dir).matchup)
 
 
+def publish_player_pages(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One nested record for each career player's page, stored for single lookups."""
+    return sinks.store(pages.player_pages(_staged(spark, base_dir)), f"{_home(spark, base_dir, warehouse)}/player_pages")
+
+
 def serve_trend_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     g = _one_side(spark, base_dir)
     return serving.trend_bands(g.batter_by_match, g.batter_career)
@@ -504,6 +520,17 @@ def bronze_upsert_match_files(spark: SparkSession, base_dir: str, warehouse: str
 # ---------------------------------------------------------------- whole runs and streams
 
 
+def correction_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balls that re-delivered matches add, remove or change, to be read before the merge."""
+    i = Inputs(spark, base_dir)
+    return corrections.correction_diff(i.deliveries, i.match_files)
+
+
+def refresh_changed_players(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Careers that the landing documents change; updates the stored innings and career tables of those players alone."""
+    return incremental.refresh_players(_staged(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "players"))
+
+
 def full_refresh_run(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
     """Merge, enrich, build every gold table and log 38 quality checks."""
     return refresh.full_refresh_run(spark, base_dir, run_ts)

@@ -179,7 +179,11 @@ def player_list(career: DataFrame, name_col: str, id_col: str, k: int = 500) ->
 
 
 def batter_card(batter_career: DataFrame, name: str | None = None) -> DataFrame:
-    rows = _match_name(batter_career, "batter", name, top_scorer_name(batter_career), ignore_case=True)
+    return batter_cards(_match_name(batter_career, "batter", name, top_scorer_name(batter_career), ignore_case=True))
+
+
+def batter_cards(rows: DataFrame) -> DataFrame:
+    """Cards of the career rows given."""
     form_delta = F.bround(F.coalesce(F.col("rolling_avg_sr"), F.lit(0.0)) - F.coalesce(F.col("strike_rate"), F.lit(0.0)), 1)
     return rows.select(
         "batter",
@@ -261,6 +265,11 @@ def bowler_card(bowler_career: DataFrame, name: str | None = None) -> DataFrame:
     )
 
 
+def bowler_opponent() -> Column:
+    """The other side as the bowling trend shows it: the away team where there is one."""
+    return F.coalesce("team_away", "team_home", F.lit(""))
+
+
 def bowler_trend(bowler_by_match: DataFrame, bowler_career: DataFrame, name: str | None = None) -> DataFrame:
     rows = _match_name(bowler_by_match, "bowler", name, top_wicket_taker_name(bowler_career), ignore_case=False)
     return rows.select(
@@ -270,7 +279,7 @@ def bowler_trend(bowler_by_match: DataFrame, bowler_career: DataFrame, name: str
         "match_date",
         "economy",
         "wickets",
-        F.coalesce("team_away", "team_home", F.lit("")).alias("opponent"),
+        bowler_opponent().alias("opponent"),
     ).orderBy(F.col("match_date").asc_nulls_last(), "match_id", "innings_number")
 
 
