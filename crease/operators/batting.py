@@ -349,7 +349,9 @@ def phase_momentum(silver: DataFrame, t: config.Thresholds = config.DEFAULT) ->
             "dot_pct": m.pct("dot_balls", "balls_faced"),
         }
     )
-    w = Window.partitionBy("batter_id", "phase").orderBy("season", "batter").rowsBetween(-(t.momentum_seasons - 1), Window.currentRow)
+    # Rows without an id get no rolling value, so they need not meet in one group.
+    group = F.coalesce("batter_id", F.concat_ws("|", F.lit("no id"), "batter", "season"))
+    w = Window.partitionBy(group, "phase").orderBy("season", "batter").rowsBetween(-(t.momentum_seasons - 1), Window.currentRow)
     rolling = F.when(F.col("batter_id").isNotNull(), F.round(F.avg("strike_rate").over(w), 2))
     return rated.withColumn("rolling_3season_sr", rolling)
 
