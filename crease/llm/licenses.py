@@ -1,8 +1,11 @@
 """License scan: an exact set-similarity join of text blocks with license notices.
 
-A block is a line of a text, seen as the set of its words.  A block holds a
-notice if it has at least ``containment`` of the notice's words.  The join finds
-every such pair, using the rules of prefix-filtered set joins:
+A text holds a notice if a run of its words has at least ``containment`` of the
+notice's words.  A run is :data:`SLACK` words longer than the notice and does not
+heed line breaks, so wrapped notices are found.  Texts are cut into overlapping
+blocks that hold every run whole, and a block is seen as the set of its words.
+The join finds every block with enough words of a notice, using the rules of
+prefix-filtered set joins:
 
 * words are ordered by how many blocks hold them, rarest first, over all texts;
 * two sets that share enough words must share one among the first few of each,
@@ -10,7 +13,7 @@ every such pair, using the rules of prefix-filtered set joins:
 * a block with too few words (length filter), or whose match comes too late for
   enough words to follow (positional filter), is never compared.
 
-Only words of the notices can count, so blocks carry no others past the first step.
+The runs of the blocks found are then compared one by one.
 
 Besides, :data:`PHRASES` are found word for word.  Words are runs of letters,
 digits and non-ASCII characters in lower case.  A null text is an empty one: no
@@ -42,6 +45,7 @@ NOTICES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("all-rights-reserved", "All rights reserved."),
 ]
+SLACK = 8  # other words that may stand among those of a notice
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -67,40 +71,51 @@ def scan(
     or 1 with a phrase."""
     sets = [(label, sorted(set(_words(text)))) for label, text in notices]
     need = [max(1, -int(-containment * len(words) // 1)) for _, words in sets]
+    spans = [len(_words(text)) + SLACK for _, text in notices]
+    reach = max(spans)
     known = sorted({w for _, words in sets for w in words})
+    of_notices = lambda words: F.array_intersect(words, F.array(*map(F.lit, known)))
 
-    lines = F.split(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), "\n")
-    rows = docs.select("doc_id", F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0))).alias("lines"))
-    blocks = F.transform("lines", lambda words: F.array_intersect(words, F.array(*map(F.lit, known))))
+    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    rows = docs.select("doc_id", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
+    # A run that starts in the first half of a block ends inside the block.
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(reach))
+    blocks = F.transform(starts, lambda i: F.slice("words", i + 1, 2 * reach))
     # A text without the longest word of any phrase holds no phrase.
     telling = F.array(*(F.lit(max(p.split(), key=len)) for p in phrases))
     rows = rows.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        F.aggregate("lines", F.lit(0).cast("long"), lambda n, words: n + F.size(words)).alias("n_words"),
-        F.filter(blocks, lambda words: F.size(words) >= min(need)).alias("blocks"),
-        F.when(F.exists("lines", lambda words: F.arrays_overlap(words, telling)), F.flatten("lines")).alias("words"),
+        F.size("words").cast("long").alias("n_words"),
+        F.filter(blocks, lambda words: F.size(of_notices(words)) >= min(need)).alias("blocks"),
+        F.when(F.arrays_overlap("words", telling), F.col("words")).alias("words"),
     )
     places = [_places("words", phrase, label) for phrase, label in phrases.items()]
     base = F.when(F.col("words").isNotNull(), F.concat(*places))
     scanned = stage(rows.select("row", "doc_id", "n_words", "blocks", base.alias("base")), "license-blocks")
 
-    single = scanned.select("row", F.explode("blocks").alias("block"))
+    single = scanned.select("row", F.explode("blocks").alias("text")).select("row", "text", of_notices(F.col("text")).alias("block"))
     counts = {r["word"]: r["count"] for r in single.select(F.explode("block").alias("word")).groupBy("word").count().collect()}
     order = {w: i for i, w in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
     ranks = F.create_map(*(F.lit(x) for item in order.items() for x in item))
-    ordered = single.select("row", F.array_sort(F.transform("block", lambda w: ranks[w])).alias("block"))
+    ordered = single.select("row", "text", F.array_sort(F.transform("block", lambda w: ranks[w])).alias("block"))
 
     templates = []
-    for (label, words), least in zip(sets, need):
+    for (label, words), least, span in zip(sets, need, spans):
         ranked = sorted(order[w] for w in words)
-        templates += [(word, place, label, ranked, least) for place, word in enumerate(ranked[: len(ranked) - least + 1])]
+        templates += [(word, place, label, ranked, least, words, span) for place, word in enumerate(ranked[: len(ranked) - least + 1])]
     # One row for each prefix word of each notice: bounded by the list of notices.
-    prefixes = F.broadcast(docs.sparkSession.createDataFrame(templates, "word int, place int, label string, notice array<int>, least int"))
+    schema = "word int, place int, label string, notice array<int>, least int, words array<string>, span int"
+    prefixes = F.broadcast(docs.sparkSession.createDataFrame(templates, schema))
     left_over = F.least(F.size("block") - F.col("at"), F.size("notice") - F.col("place"))
-    candidates = ordered.select("row", "block", F.posexplode("block").alias("at", "word")).join(prefixes, "word").where(left_over >= F.col("least"))
-    shared = F.size(F.array_intersect("block", "notice"))
-    matched = candidates.where(shared >= F.col("least")).select("row", "label", (shared / F.size("notice")).alias("share"))
+    candidates = ordered.select("row", "text", "block", F.posexplode("block").alias("at", "word")).join(prefixes, "word").where(left_over >= F.col("least"))
+    shared = F.array_intersect("block", "notice")
+    # A block and a notice can meet at several words; the rarest one counts.
+    candidates = candidates.where((F.size(shared) >= F.col("least")) & (F.array_min(shared) == F.col("word")))
+    held = lambda i: F.size(F.array_intersect(F.slice("text", i, F.col("span")), F.col("words")))
+    most = F.array_max(F.transform(F.sequence(F.lit(1), F.least(F.size("text"), F.lit(reach))), held))
+    matched = candidates.select("row", "label", "least", "notice", most.alias("most")).where("most >= least")
+    matched = matched.select("row", "label", (F.col("most") / F.size("notice")).alias("share"))
     found = matched.groupBy("row").agg(F.collect_set("label").alias("own"), F.max("share").alias("share"))
 
     none = F.array().cast("array<string>")

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 import re
+import textwrap
 from collections import Counter
 from hashlib import sha256
 
@@ -27,11 +28,12 @@ def test_license_scan_matches_brute_force(spark):
         words = re.findall(licenses.WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         places = [(k, label) for p, label in licenses.PHRASES.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split()]
         own, score = set(), 0.0
-        for line in (text or "").split("\n"):
-            block = set(re.findall(licenses.WORD, line.lower()))
-            for label, notice in licenses.NOTICES:
-                wanted = set(re.findall(licenses.WORD, notice.lower()))
-                share = len(block & wanted) / len(wanted)
+        lowered = re.findall(licenses.WORD, (text or "").lower())
+        for label, notice in licenses.NOTICES:
+            parts = re.findall(licenses.WORD, notice.lower())
+            wanted = set(parts)
+            for k in range(len(lowered) if wanted & set(lowered) else 0):
+                share = len(wanted.intersection(lowered[k : k + len(parts) + licenses.SLACK])) / len(wanted)
                 if share >= 0.8:
                     own.add(label)
                     score = max(score, share)
@@ -43,6 +45,13 @@ def test_license_scan_matches_brute_force(spark):
     assert licenses.scan(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("width", [20, 72])
+def test_wrapped_notices_are_found(spark, width):
+    texts = ["\n".join(textwrap.wrap("Some words stand before it. " * 9 + notice + " More follow.", width)) for _, notice in licenses.NOTICES]
+    found = licenses.scan(documents(spark, texts)).orderBy("doc_id").collect()
+    assert all(label in r["labels"].split(",") for r, (label, _) in zip(found, licenses.NOTICES))
+
+
 CHATS = [
     ({"prompt": "Hi", "completion": "Hello"}, [("user", "Hi"), ("assistant", "Hello")]),
     ({"instruction": "Add", "input": "1 2", "output": "3"}, [("system", "Add"), ("user", "1 2"), ("assistant", "3")]),
