@@ -19,7 +19,7 @@ from tests.llm.test_operators import ODD_TEXTS, documents
 
 
 def test_license_scan_matches_brute_force(spark):
-    lines = [n for _, n in licenses.NOTICES] + ["plain line", "Apache", "all rights", "under the\nMIT license", "cc BY-nc cc by nc", "the terms of use and all other rights"]
+    lines = [n for _, n, _ in licenses.NOTICES] + ["plain line", "Apache", "all rights", "under the\nMIT license", "cc BY-nc cc by nc", "the terms of use and all other rights"]
     rng = np.random.default_rng(0)
     texts = ODD_TEXTS + ["\n".join(rng.choice(lines, n)) for n in rng.integers(1, 5, 80)] + ["Licensed under Apache, Version 2.0 x", "K İ LICENSE the"]
     found = {r["doc_id"]: r for r in licenses.scan(documents(spark, texts)).collect()}
@@ -29,12 +29,13 @@ def test_license_scan_matches_brute_force(spark):
         places = [(k, label) for p, label in licenses.PHRASES.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split()]
         own, score = set(), 0.0
         lowered = re.findall(licenses.WORD, (text or "").lower())
-        for label, notice in licenses.NOTICES:
+        for label, notice, telling in licenses.NOTICES:
             parts = re.findall(licenses.WORD, notice.lower())
             wanted = set(parts)
             for k in range(len(lowered) if wanted & set(lowered) else 0):
-                share = len(wanted.intersection(lowered[k : k + len(parts) + licenses.SLACK])) / len(wanted)
-                if share >= 0.8:
+                end = k + len(parts) + licenses.SLACK
+                share = len(wanted.intersection(lowered[k:end])) / len(wanted)
+                if share >= 0.8 and re.search(f"(^| )({telling})( |$)", " ".join(lowered[k : end + licenses.AFTER])):
                     own.add(label)
                     score = max(score, share)
         labels = {label for _, label in places}
@@ -47,9 +48,28 @@ def test_license_scan_matches_brute_force(spark):
 
 @pytest.mark.parametrize("width", [20, 72])
 def test_wrapped_notices_are_found(spark, width):
-    texts = ["\n".join(textwrap.wrap("Some words stand before it. " * 9 + notice + " More follow.", width)) for _, notice in licenses.NOTICES]
+    texts = ["\n".join(textwrap.wrap("Some words stand before it. " * 9 + notice + " More follow.", width)) for _, notice, _ in licenses.NOTICES]
     found = licenses.scan(documents(spark, texts)).orderBy("doc_id").collect()
-    assert all(label in r["labels"].split(",") for r, (label, _) in zip(found, licenses.NOTICES))
+    assert all(label in r["labels"].split(",") for r, (label, _, _) in zip(found, licenses.NOTICES))
+
+
+def test_similar_notices_are_told_apart(spark):
+    expected = {
+        "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Released under the Apache License": "",
+        "Released under the terms of the MIT License": "mit",
+        "They were released under the old license of the town": "",
+        "Licensed under the Apache License, Version 1.0": "",
+        "Licensed under the Apache License, Version 2.0": "apache-2",
+        "This work is licensed under the GNU General Public License, version 2.": "",
+        "This work is licensed under the GNU General Public License, version 2 or later": "gpl-3",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "",
+    }
+    found = licenses.scan(documents(spark, list(expected))).orderBy("doc_id").collect()
+    assert dict(zip(expected, (r["labels"] for r in found))) == expected
 
 
 CHATS = [
