@@ -10,8 +10,10 @@ Documents send only windows that pass a filter made from the benchmark's hashes.
 The filter is a bitmap of fixed size, whatever the benchmark's size; it lets
 through every window that can match, and the join removes the rest.
 
-A name is a capitalised word inside a sentence, a unit a unit word after a
-number.  Null and empty texts, and items shorter than a window, match nothing.
+A name is a capitalised word inside a sentence, or one that opens a sentence and
+is not an ordinary word: a word of the benchmark that benchmark and documents also
+write in lower case.  The rule looks at the word alone, so both sides always agree
+on it.  A unit is a unit word after a number.  Null and empty texts, and items shorter than a window, match nothing.
 Repeated rows of a document count once.
 """
 
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +42,7 @@ LITERAL, NUMBER, UNIT, NAME = range(4)
 _NUMBER = re.compile(r"[-+$€£]?\d[\d.,:/]*%?")
 _PUNCTUATION = "\"'.,;:!?()[]{}<>|*_`~#=«»¿¡“”‘’…"
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the window hash
+RARELY = 0.05  # a word is a name if a smaller share of its uses is in lower case
 FILTER_BITS = 24  # the filter has 2^24 bits: 2 MB
 
 
@@ -51,10 +55,40 @@ def _describe(word: str) -> tuple[int, int, bool, bool]:
     return xxh64_intdigest(core.lower()) | 1, kind, len(core) > 1 and core[0].isupper() and core[1:].islower(), word[-1] in ".!?"
 
 
-def template(texts: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template of each text: (word hashes with placeholders in place, values of the placeholders or 0, bounds)."""
+def case_counts(texts: DataFrame, among: pa.Array | None = None) -> DataFrame:
+    """(word, lower, n): uses of each bare word in the column ``text``, and those in lower case; only words in ``among`` if given."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                words = split(chunk, lower=False)
+                bare = pc.utf8_trim(words.vocabulary, characters=_PUNCTUATION)
+                folded = pc.utf8_lower(bare)
+                n = np.bincount(words.codes, minlength=len(bare)).astype(np.int64)
+                lower = np.where(pc.equal(bare, folded).to_numpy(zero_copy_only=False), n, 0)
+                found = pa.RecordBatch.from_arrays([folded.cast(pa.string()), pa.array(lower), pa.array(n)], ["word", "lower", "n"])
+                yield found if among is None else found.filter(pc.is_in(found.column(0), among))
+
+    counted = texts.mapInArrow(count, "word string, lower long, n long")
+    return counted.groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("n").alias("n"))
+
+
+def ordinary_words(docs: DataFrame, benchmark: DataFrame) -> np.ndarray:
+    """Hashes of the benchmark's words that are not rare in lower case; as many as the benchmark has words at most."""
+    texts = [rows.select(F.col("text").cast("string").alias("text")) for rows in (docs, benchmark)]
+    among = pa.array([r["word"] for r in case_counts(texts[1]).select("word").collect()], pa.string())
+    ordinary = case_counts(texts[0].union(texts[1]), among).where(F.col("lower") >= RARELY * F.col("n")).select("word").collect()
+    return np.array([xxh64_intdigest(r["word"]) | 1 for r in ordinary], dtype=np.uint64)
+
+
+def template(texts: Words, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template of each text: (word hashes with placeholders in place, values of the placeholders or 0, bounds).
+
+    Words whose hashes are in ``ordinary`` are no names where they open a sentence."""
     described = [_describe(w) for w in texts.vocabulary.to_pylist()]
-    hashes = np.array([d[0] for d in described], dtype=np.uint64)[texts.codes]
+    hashes = np.array([d[0] for d in described], dtype=np.uint64)
+    common = np.isin(hashes, ordinary)[texts.codes]
+    hashes = hashes[texts.codes]
     kinds = np.array([d[1] for d in described], dtype=np.uint8)[texts.codes]
     capital = np.array([d[2] for d in described], dtype=bool)[texts.codes]
     ends = np.array([d[3] for d in described], dtype=bool)[texts.codes]
@@ -65,7 +99,7 @@ def template(texts: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after_number = np.zeros(len(hashes), dtype=bool)
     after_number[1:] = kinds[:-1] == NUMBER
     kinds = np.where((kinds == UNIT) & ~after_number, LITERAL, kinds)
-    kinds = np.where((kinds == LITERAL) & capital & ~opens, NAME, kinds)
+    kinds = np.where((kinds == LITERAL) & capital & ~(opens & common), NAME, kinds)
     real = hashes != 0
     bounds = np.concatenate([[0], np.cumsum(real)])[texts.bounds]
     hashes, kinds = hashes[real], kinds[real]
@@ -90,7 +124,7 @@ def windows(words: np.ndarray, values: np.ndarray, bounds: np.ndarray, size: int
     return starts, total[starts]
 
 
-def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, passes: np.ndarray | None = None) -> DataFrame:
+def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, ordinary: np.ndarray, passes: np.ndarray | None = None) -> DataFrame:
     """(id, position, hash, slots, n_windows) of the template windows of ``rows``.
 
     ``slots`` holds the placeholder values of a window, 0 at literal words.
@@ -109,7 +143,7 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, pas
         for batch in batches:
             done = 0
             for texts in chunks(batch.column(1)):
-                words, values, bounds = template(split(texts, lower=False))
+                words, values, bounds = template(split(texts, lower=False), ordinary)
                 starts, hashes = windows(words, values, bounds, size)
                 owners = np.searchsorted(bounds, starts, "right") - 1
                 n_windows = np.bincount(owners, minlength=len(texts))
@@ -158,8 +192,9 @@ def find_leaks(
     slot_consistency (share of the item's placeholder values that correspond to
     one value; 1 without placeholders), first_word and last_word of the matched
     part, counted in words of the document."""
-    items = stage(template_windows(benchmark, item_id, "text", window), "benchmark-windows")
-    passing = template_windows(docs, doc_id, "text", window, window_filter(items))
+    ordinary = ordinary_words(docs, benchmark)
+    items = stage(template_windows(benchmark, item_id, "text", window, ordinary), "benchmark-windows")
+    passing = template_windows(docs, doc_id, "text", window, ordinary, window_filter(items))
     mine = passing.select(F.col("id").alias(doc_id), "hash", F.col("position").alias("at"), F.col("slots").alias("values"))
     theirs = items.select(F.col("id").alias(item_id), "hash", "position", "slots", "n_windows")
     met = stage(mine.join(theirs, "hash").drop("hash"), "template-matches")

@@ -139,6 +139,15 @@ def test_reparameterised_questions_are_found(spark, text, leaked):
     assert [(r["doc_id"], r["item_id"]) for r in found] == ([(0, 7)] if leaked else [])
 
 
+def test_names_that_open_sentences_may_change(spark):
+    question = "Tom has 5 red apples. Tom eats 2 of them. Tom buys 3 more. How many apples does Tom have?"
+    prose = "They asked how many of them had more apples."
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    docs = documents(spark, [question.replace("Tom", "Anna"), question, question.replace("How many", "Which red"), prose])
+    found = {r["doc_id"]: r["coverage"] for r in decontamination.find_leaks(docs, items).collect()}
+    assert found[0] == found[1] == 1 and found[2] < 1 and 3 not in found
+
+
 def test_leaks_leave_clean_rows_and_columns(spark):
     items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
     docs = documents(spark, [QUESTION, "clean text", None, QUESTION])
