@@ -7,9 +7,9 @@ length squared).  Of the open sequences that can take it under all three
 capacities, it goes to the one whose remaining capacity has the smallest
 weighted norm afterwards; if there is none, it opens a new sequence.
 
-Pieces are packed in random groups of a fixed size, so the work of a task does
-not grow with the data, and each group wastes less than one sequence by
-itself.  Only lengths and checksums are shuffled, never the token ids.
+A piece as long as a sequence fills one by itself.  Shorter pieces are packed in
+random groups of a fixed size, so the work of a task does not grow with the data,
+and each group wastes less than one sequence by itself.  Only lengths and checksums are shuffled, never the token ids.
 
 A null text is an empty one and gives one piece with the end id.  Repeated rows
 are packed once each.
@@ -38,6 +38,7 @@ from crease.llm.words import chunks, split
 
 SEQUENCE = 2048
 GROUP = 4096  # pieces packed together
+FULL = 1 << 62  # ids of sequences with a single full piece start here, above those of all groups
 _WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]+)")
 _CACHE = 600_000  # words whose ids a worker remembers
 _BATCH = 4_000  # words given to the tokenizer at once; its results are far larger than the ids
@@ -144,8 +145,11 @@ def pack(cut: DataFrame, length: int = SEQUENCE, max_documents: int | None = Non
     Without limits, documents and attention cost are bounded by what a sequence
     of ``length`` tokens can hold."""
     cut = stage(cut, "pieces")
-    groups = max(1, -(-cut.where(F.col("length") < length).count() // GROUP))
-    grouped = cut.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "salt"), F.lit(groups)))
+    full = F.col("length") >= length
+    alone = cut.where(full).select("*", (F.monotonically_increasing_id() + FULL).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    short = cut.where(~full)
+    groups = max(1, -(-short.count() // GROUP))
+    grouped = short.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "salt"), F.lit(groups)))
     limits = (length, max_documents or length, max_attention or length**2)
     schema = T.StructType([*cut.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
@@ -154,4 +158,4 @@ def pack(cut: DataFrame, length: int = SEQUENCE, max_documents: int | None = Non
         bins, offsets = best_fit(rows["length"].to_numpy(), *limits)
         return rows.drop(columns="_group").assign(sequence_id=bins + (key[0] << 32), offset=offsets)
 
-    return grouped.groupBy("_group").applyInPandas(place, schema)
+    return grouped.groupBy("_group").applyInPandas(place, schema).union(alone)

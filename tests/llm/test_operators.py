@@ -96,6 +96,20 @@ def test_packing_is_an_exact_round_trip(spark):
     assert packing.pack(packing.pieces(documents(spark, []), path)).count() == 0
 
 
+def test_full_pieces_are_not_gathered_in_groups(spark, monkeypatch):
+    best_fit = packing.best_fit
+
+    def short_only(lengths, *limits):
+        assert (lengths < 512).all()
+        return best_fit(lengths, *limits)
+
+    monkeypatch.setattr(packing, "best_fit", short_only)
+    cut = spark.range(3000).selectExpr("id % 3 as doc_id", "cast(id as int) as piece", "id * 512 as start", "if(id < 2990, 512L, 100L) as length", "0L as ids_crc32", "id % 3 as salt")
+    packed = packing.pack(cut, length=512).toPandas()
+    assert len(packed) == 3000 and packed["sequence_id"].nunique() == 2990 + 2
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 512
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(5).integers(1, 100, 400)
     bins, offsets = packing.best_fit(lengths, tokens=128, documents=3, attention=9000)
