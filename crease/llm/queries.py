@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, language, licenses, packing, recurrent, search, sharding, simhash, toxicity
+from crease.llm import decontamination, filter_audit, language, licenses, packing, recurrent, search, sharding, simhash, toxicity
 from crease.llm.common import fold
 from crease.sources.tables import read_table
 
@@ -103,3 +103,18 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     return recurrent.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, with the good and toxic documents lost."""
+    verdicts = filter_audit.text_verdicts(read_table(spark, base_dir, "documents"))
+    labels = read_table(spark, base_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    filters = {
+        "A": F.col("is_short"),
+        "B": F.col("is_repetitive"),
+        "C": F.col("is_shouting"),
+        "D": F.col("has_markup"),
+        "E": F.col("is_copy"),
+    }
+    outcomes = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return filter_audit.audit(verdicts.join(labels, "doc_id", "left"), F.coalesce("lang", F.lit("")), filters, outcomes)
