@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, filter_audit, language, licenses, packing, recurrent, search, sharding, simhash, toxicity
+from crease.llm import decontamination, filter_audit, language, licenses, packing, recurrent, repeats, search, sharding, simhash, toxicity
 from crease.llm.common import fold
 from crease.sources.tables import read_table
 
@@ -118,3 +118,9 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     outcomes = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
     return filter_audit.audit(verdicts.join(labels, "doc_id", "left"), F.coalesce("lang", F.lit("")), filters, outcomes)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    left = repeats.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
