@@ -81,14 +81,30 @@ def pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
 _PIECE = ["text_id", "shift", "first", "strings", "anchor", "anchor_hash", "piece_hash"]
 
 
+def _listed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` with is_listed, false only where ``ids`` lacks the text_id.
+
+    The ids set bits of a table of at most 2^18 numbers, whatever their count, so
+    most texts without an entry need no shuffle."""
+    place = F.shiftrightunsigned(F.xxhash64("text_id"), 40)
+    word, bit = F.shiftright(place, 6).cast("int"), F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(text_id), 40) & 63 as int))")
+    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = texts.withColumn("word", word).join(F.broadcast(bits), "word", "left")
+    return marked.withColumn("is_listed", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "bits")
+
+
 def _bodies(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
-    """The bytes of the ``chosen`` pieces: (text_id, shift, strings, anchor, anchor_hash, body); shift is now the piece's place in its text."""
-    wanted = chosen.groupBy("text_id", "shift").agg(F.collect_list(F.struct("first", "strings", "anchor", "anchor_hash")).alias("wanted"))
+    """The bytes of the ``chosen`` pieces: (text_id, shift, strings, anchor, anchor_hash, kinds, body); shift is now the piece's place in its text."""
+    fields = ["first", "strings", "anchor", "anchor_hash", "kinds"]
+    wanted = stage(chosen.groupBy("text_id", "shift").agg(F.collect_list(F.struct(*fields)).alias("wanted")), "wanted-pieces")
     body = F.substring("body", F.col("piece.first").cast("int") + 1, F.col("piece.strings") + (length - 1))
     return (
-        texts.join(wanted, ["text_id", "shift"])
+        _listed(texts, wanted)
+        .where("is_listed")
+        .dropDuplicates(["text_id", "shift"])
+        .join(wanted, ["text_id", "shift"])
         .select("text_id", "shift", "body", F.explode("wanted").alias("piece"))
-        .select("text_id", (F.col("shift") + F.col("piece.first")).alias("shift"), "piece.strings", "piece.anchor", "piece.anchor_hash", body.alias("body"))
+        .select("text_id", (F.col("shift") + F.col("piece.first")).alias("shift"), *(f"piece.{c}" for c in fields[1:]), body.alias("body"))
     )
 
 
@@ -125,20 +141,24 @@ def repeated_spans(texts: DataFrame, length: int = 400, grams: tuple[int, ...] =
     level = texts.select("text_id", F.lit(0).cast("long").alias("shift"), "body").where(F.length("body") >= length)
     found = []
     for gram in (*grams, length):
-        cut = stage(pieces(level, length, gram).distinct(), "text-pieces")
-        alike = cut.groupBy("anchor_hash", "piece_hash").agg(F.count("*").alias("copies"), F.min(F.struct(*_PIECE[:5])).alias("one"))
+        cut = pieces(level, length, gram).distinct()
+        shared = cut.groupBy("anchor_hash").agg(F.count("*").alias("pieces")).where("pieces > 1").select("anchor_hash")
+        near = stage(cut.join(shared, "anchor_hash"), "text-pieces")
+        alike = near.groupBy("anchor_hash", "piece_hash").agg(F.count("*").alias("copies"), F.min(F.struct(*_PIECE[:5])).alias("one"))
         alike = stage(alike, "distinct-pieces")
-        repeated = alike.where("copies > 1").select("anchor_hash", "piece_hash")
-        found.append(cut.join(repeated, ["anchor_hash", "piece_hash"], "left_semi").select("text_id", (F.col("shift") + F.col("first")).alias("begin"), (F.col("shift") + F.col("first") + F.col("strings") + (length - 1)).alias("end")))
+        repeated = near.join(alike.where("copies > 1").select("anchor_hash", "piece_hash"), ["anchor_hash", "piece_hash"], "left_semi")
+        begin = F.col("shift") + F.col("first")
+        found.append(repeated.select("text_id", begin.alias("begin"), (begin + F.col("strings") + (length - 1)).alias("end")))
         if gram == length:
             break
         kinds = stage(alike.groupBy("anchor_hash").agg(F.count("*").alias("kinds")).where("kinds > 1"), "anchors")
-        different = alike.select("anchor_hash", "one.*").join(kinds, "anchor_hash")
-        distinct = level.dropDuplicates(["text_id", "shift"])
-        found.append(_compared(_bodies(distinct, different.where(F.col("kinds") <= COMPARED), length), length))
+        bodies = _bodies(level, alike.select("anchor_hash", "one.*").join(kinds, "anchor_hash"), length)
         if kinds.where(F.col("kinds") > COMPARED).isEmpty():
+            found.append(_compared(bodies, length))
             break
-        level = stage(_bodies(distinct, different.where(F.col("kinds") > COMPARED), length).select("text_id", "shift", "body"), "frequent-pieces")
+        bodies = stage(bodies, "different-pieces")
+        found.append(_compared(bodies.where(F.col("kinds") <= COMPARED), length))
+        level = bodies.where(F.col("kinds") > COMPARED).select("text_id", "shift", "body")
     spans = found[0]
     for more in found[1:]:
         spans = spans.union(more)
@@ -177,4 +197,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
                 yield pa.record_batch([part.column("row"), *(pa.array(numbers[:, i]) for i in range(3)), pa.array(kept, pa.binary())], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = f"row {texts.schema['row'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(merged, "text_id", "left").select("row", "body", "spans").mapInArrow(remove, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
+    marked = _listed(texts, merged)
+    cut = marked.where("is_listed").join(merged, "text_id", "left").select("row", "body", "spans")
+    whole = marked.where("not is_listed").select("row", "body", F.lit(None).cast(merged.schema["spans"].dataType).alias("spans"))
+    return cut.union(whole).mapInArrow(remove, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")

@@ -30,7 +30,7 @@ def test_sorted_pieces_match_all_pairs(monkeypatch, held):
     monkeypatch.setattr(suffixes, "HELD", held)
     rng = np.random.default_rng(8)
     left, right = rng.integers(0, 12, 60), rng.integers(4, 14, 60)
-    pieces = [bytes(rng.choice([97, 98], a)) + b"xyzx" + bytes(rng.choice([97, 98], b - 4)) for a, b in zip(left, right)]
+    pieces = ["".join([*rng.choice(["a", "b"], a), "xyzx", *rng.choice(["a", "b"], b - 4)]).encode() for a, b in zip(left, right)]
     ends = np.cumsum(left + right)
     begins = ends - left - right
     piece, place = suffixes.repeated_windows(np.frombuffer(b"".join(pieces), np.uint8), begins, begins + left, ends, 10)
