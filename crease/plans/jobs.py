@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crease import config
 from crease.operators import anomaly, audit, backtest, batting, bowling, corrections, narration, profiles, quality, ratings, silver
-from crease.plans import incremental, pages, refresh, serving
+from crease.plans import history, incremental, pages, refresh, serving
 from crease.plans.gold import Gold, now_text
 from crease.sources import documents, sinks
 from crease.sources.tables import Inputs
@@ -512,9 +512,9 @@ def ingest_file_audit(spark: SparkSession, base_dir: str, warehouse: str | None
     return sinks.store(documents.file_audit(Inputs(spark, base_dir).match_files), f"{_home(spark, base_dir, warehouse)}/file_audit")
 
 
-def bronze_upsert_match_files(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The delivery table with the landing documents merged in; a file is applied once."""
-    return refresh.merge_bronze(Inputs(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "merged"))
+def bronze_upsert_match_files(spark: SparkSession, base_dir: str, warehouse: str | None = None, previous: str | None = None) -> DataFrame:
+    """The delivery table, or the merged table of the run in ``previous``, with the landing documents merged in."""
+    return refresh.merge_bronze(Inputs(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "merged"), previous)
 
 
 # ---------------------------------------------------------------- whole runs and streams
@@ -531,6 +531,11 @@ def refresh_changed_players(spark: SparkSession, base_dir: str, warehouse: str |
     return incremental.refresh_players(_staged(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "players"))
 
 
+def career_history(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What each player's career row said after each day of landings; continues from the stored history."""
+    return history.update_history(Inputs(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "history"))
+
+
 def full_refresh_run(spark: SparkSession, base_dir: str, run_ts: str | None = None) -> DataFrame:
     """Merge, enrich, build every gold table and log 38 quality checks."""
     return refresh.full_refresh_run(spark, base_dir, run_ts)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.operators import backtest, corrections, ratings
-from crease.plans import incremental, jobs, pages, refresh
+from crease.plans import history, incremental, jobs, pages, refresh
 from crease.plans.gold import Gold
 from crease.sources import documents, sinks
 from crease.sources.tables import BRONZE_SCHEMA, Inputs
@@ -129,6 +129,49 @@ def test_landed_files_are_applied_once(spark, data_root, tmp_path):
     assert sorted(refresh.merge_bronze(inputs, str(tmp_path)).inputFiles()) == written
 
 
+class Listed(Inputs):
+    """Inputs whose landing folder shows some of its files."""
+
+    def __init__(self, inputs, condition):
+        super().__init__(inputs.spark, inputs.base_dir)
+        self._shown = inputs.match_files.where(condition)
+
+    @property
+    def match_files(self):
+        return self._shown
+
+
+def test_merged_table_follows_the_listed_files(spark, data_root, tmp_path):
+    inputs = Inputs(spark, f"{data_root}/odd")
+    odd_seconds = "second(modification_time) % 2 = 1"
+    for condition in (odd_seconds, f"not ({odd_seconds})", odd_seconds):
+        shown = Listed(inputs, condition)
+        same_rows(refresh.merge_bronze(shown, str(tmp_path / "one")), documents.upsert(shown.deliveries, shown.match_files))
+    rest = Listed(inputs, f"not ({odd_seconds})")
+    merged = refresh.merge_bronze(rest, str(tmp_path / "two"), previous=str(tmp_path / "one"))
+    same_rows(merged, documents.upsert(documents.upsert(inputs.deliveries, shown.match_files), rest.match_files))
+
+
+def test_history_holds_the_careers_of_every_day(spark, data_root, tmp_path):
+    """Landing files are moved to three days here; the history of three runs equals that of one, and each day a rebuild."""
+    inputs = Inputs(spark, f"{data_root}/odd")
+    day = F.timestamp_add("DAY", F.pmod(F.crc32(F.encode(F.col("path"), "UTF-8")), F.lit(3)).cast("int"), F.lit("2024-08-01").cast("timestamp"))
+    inputs = Listed(inputs, "true")
+    inputs._shown = sinks.store(inputs.match_files.withColumn("modification_time", day), str(tmp_path / "files"))
+    whole = history.update_history(inputs, str(tmp_path / "whole"))
+    for last in ("2024-08-01", "2024-08-02", "2024-08-02", "2024-08-03"):
+        grown = history.update_history(Listed(inputs, f"modification_time <= '{last}'"), str(tmp_path / "grown"))
+    same_rows(whole, grown)
+    assert spark.read.parquet(str(tmp_path / "grown" / "runs")).count() == 3
+    for last in (None, "2024-08-01", "2024-08-02", "2024-08-03"):
+        merged = documents.upsert(inputs.deliveries, inputs.match_files.where(F.col("modification_time") <= F.lit(last)))
+        g = Gold(inputs, RUN_TS, deliveries=merged, stage_dir=str(tmp_path / f"stage-{last}"))
+        careers = history.career_values(g.batter_career, "batter").union(history.career_values(g.bowler_career, "bowler"))
+        at = F.lit(last or "2024-07-31").cast("date")
+        valid = whole.where((F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (F.col("valid_to") >= at)))
+        same_rows(careers, valid.select(*careers.columns))
+
+
 def test_partition_columns_keep_empty_texts_and_nulls(spark, tmp_path):
     rows = spark.createDataFrame([("m1", "", None), ("m2", None, ""), ("m3", "2019/20", "male")], "match_id string, season string, gender string")
     rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA])
