@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import config
-from crease.operators import anomaly, audit, backtest, batting, bowling, corrections, narration, profiles, quality, ratings, silver
+from crease.operators import anomaly, audit, backtest, batting, bowling, changepoints, corrections, estimates, narration, profiles, quality, ratings, silver
 from crease.plans import history, incremental, pages, refresh, serving
 from crease.plans.gold import Gold, now_text
 from crease.sources import documents, sinks
@@ -526,6 +526,18 @@ def correction_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrections.correction_diff(i.deliveries, i.match_files)
 
 
+def form_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of steady form in every career of ten innings or more."""
+    g = _staged(spark, base_dir)
+    batters = changepoints.stretches(g.batter_innings, "batter", batting.TIE_BREAKERS)
+    return batters.union(changepoints.stretches(g.bowler_by_match, "bowler", bowling.TIE_BREAKERS))
+
+
+def matchup_dismissal_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each bowler is to dismiss each batter, with an interval."""
+    return estimates.dismissal_estimates(_gold(spark, base_dir).silver)
+
+
 def refresh_changed_players(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Careers that the landing documents change; updates the stored innings and career tables of those players alone."""
     return incremental.refresh_players(_staged(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "players"))
