@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import config
-from crease.operators import anomaly, audit, backtest, batting, bowling, changepoints, corrections, estimates, narration, profiles, quality, ratings, silver
+from crease.operators import anomaly, audit, backtest, batting, bowling, changepoints, corrections, estimates, narration, profiles, quality, ratings, silver, winning
 from crease.plans import history, incremental, pages, refresh, serving
 from crease.plans.gold import Gold, now_text
 from crease.sources import documents, sinks
@@ -538,6 +538,11 @@ def matchup_dismissal_estimates(spark: SparkSession, base_dir: str) -> DataFrame
     return estimates.dismissal_estimates(_gold(spark, base_dir).silver)
 
 
+def win_probability_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the balls of each batter and bowler changed the chance of winning."""
+    return winning.win_impact(_staged(spark, base_dir).silver)
+
+
 def refresh_changed_players(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Careers that the landing documents change; updates the stored innings and career tables of those players alone."""
     return incremental.refresh_players(_staged(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "players"))
