@@ -127,12 +127,16 @@ def bowler_impact(econ: ColumnOrName, wickets: ColumnOrName, overs: ColumnOrName
     )
 
 
-def zscore(delta: ColumnOrName, stddev: ColumnOrName, mean: ColumnOrName, sd_floor: float, fallback_share: float) -> Column:
+def deviations(delta: ColumnOrName, stddev: ColumnOrName, mean: ColumnOrName, sd_floor: float, fallback_share: float) -> Column:
     """Deviation in standard deviations, with a share of the mean as the
     spread when the player's own spread is too small to trust."""
     dl, s, m = col(delta), col(stddev), col(mean)
-    q = F.when(s > sd_floor, dl / s).when(m > 0, dl / (F.lit(fallback_share) * m)).otherwise(F.lit(0.0))
-    return F.round(q, 2)
+    return F.when(s > sd_floor, dl / s).when(m > 0, dl / (F.lit(fallback_share) * m)).otherwise(F.lit(0.0))
+
+
+def zscore(delta: ColumnOrName, stddev: ColumnOrName, mean: ColumnOrName, sd_floor: float, fallback_share: float) -> Column:
+    """:func:`deviations` to two decimals."""
+    return F.round(deviations(delta, stddev, mean, sd_floor, fallback_share), 2)
 
 
 def anomaly_flag(z: ColumnOrName, dot_delta: ColumnOrName, t: config.Thresholds = config.DEFAULT) -> Column:

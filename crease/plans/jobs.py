@@ -20,7 +20,7 @@ from crease.plans import history, incremental, pages, refresh, serving
 from crease.plans.gold import Gold, now_text
 from crease.sources import documents, sinks
 from crease.sources.tables import Inputs
-from crease.streaming import ingest
+from crease.streaming import ingest, live
 
 
 def _gold(spark: SparkSession, base_dir: str, run_ts: str | None = None, thresholds: config.Thresholds = config.DEFAULT) -> Gold:
@@ -592,3 +592,8 @@ def stream_ingest_match_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_batter_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live career batting totals per batter id from a delivery stream."""
     return ingest.stream_batter_running_totals(spark, base_dir)
+
+
+def stream_live_form(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batters' innings, recent form and deviation from the live ball feed."""
+    return live.stream_live_form(spark, base_dir)
