@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import config
-from crease.operators import anomaly, audit, backtest, batting, bowling, changepoints, corrections, estimates, narration, profiles, quality, ratings, silver, winning
+from crease.operators import anomaly, audit, backtest, batting, bowling, changepoints, claims, corrections, drift, estimates, narration, profiles, quality, ratings, silver, winning
 from crease.plans import history, incremental, pages, refresh, serving
 from crease.plans.gold import Gold, now_text
 from crease.sources import documents, sinks
@@ -543,6 +543,40 @@ def win_probability_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return winning.win_impact(_staged(spark, base_dir).silver)
 
 
+def narrative_number_check(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Numbers in each narrative that the data does not hold.
+
+    Stores the alerts that may go out and, for review, those held back."""
+    g, home = _staged(spark, base_dir, run_ts), _home(spark, base_dir, warehouse)
+    checked = sinks.store(claims.check_numbers(narration.decide(g.narratives, g.t), g.anomaly_feed), f"{home}/number_checks")
+    alerts = narration.routed(g.narratives, "ALERT", g.run_ts, g.t)
+    held = checked.filter(F.col("decision") == claims.HELD)
+    on = [alerts[c].eqNullSafe(held[c]) for c in claims.KEY]
+    sinks.overwrite(alerts.join(held, on, "left_anti"), f"{home}/alerts_checked")
+    sinks.overwrite(alerts.join(held, on, "left_semi"), f"{home}/alerts_held")
+    return checked
+
+
+def landing_drift_report(spark: SparkSession, base_dir: str, run_ts: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Measures of newly landed innings whose distribution differs from the stored ones; logged as quality checks."""
+    i, home, run_ts = Inputs(spark, base_dir), _home(spark, base_dir, warehouse), run_ts or now_text()
+    idx = sinks.store(documents.index(i.match_files), f"{home}/drift_index")
+    chosen = documents.chosen_versions(idx)
+    months = chosen.select("match_id", F.date_format("modification_time", "yyyy-MM").alias("landing_month"))
+    landed = silver.enrich(documents.ingest(i.match_files, idx)).join(months, "match_id")
+    stored = silver.enrich(i.deliveries.join(chosen.select("match_id"), "match_id", "left_anti"))
+    found = sinks.store(drift.drift(landed, stored), f"{home}/landing_drift")
+    checks = found.select(
+        F.lit(run_ts).alias("run_ts"),
+        F.lit("landed_innings").alias("table_name"),
+        F.concat_ws("_", F.lit("drift"), "measure", "landing_month").alias("check_name"),
+        F.col("new_innings").alias("value"),
+        F.when(F.col("drifted"), "WARN").otherwise("PASS").alias("status"),
+    )
+    refresh.log_checks(checks, home, run_ts)
+    return found
+
+
 def refresh_changed_players(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Careers that the landing documents change; updates the stored innings and career tables of those players alone."""
     return incremental.refresh_players(_staged(spark, base_dir), warehouse or sinks.warehouse_dir(spark, base_dir, "players"))
