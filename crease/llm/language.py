@@ -13,7 +13,6 @@ get equal answers, and ties between languages go to the first by name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ from crease.llm.words import chunks
 UNDETERMINED = "und"
 DIMENSIONS = 1 << 13
 SIZES = (1, 2, 3)  # bytes in an n-gram
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes as they count in n-grams: letters in lower case, bytes of non-ASCII letters as they are, all else a space.
 _FOLDED = np.array([b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint32)
 
@@ -79,7 +77,7 @@ class Centroids:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and cosine of the nearest centroid."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         cosines = self.centroids @ vector(text.encode("utf-8", "replace"), self.idf)
         best = int(np.argmax(cosines))

@@ -141,9 +141,11 @@ def repeated_spans(texts: DataFrame, length: int = 400, grams: tuple[int, ...] =
     level = texts.select("text_id", F.lit(0).cast("long").alias("shift"), "body").where(F.length("body") >= length)
     found = []
     for gram in (*grams, length):
-        cut = pieces(level, length, gram).distinct()
-        shared = cut.groupBy("anchor_hash").agg(F.count("*").alias("pieces")).where("pieces > 1").select("anchor_hash")
-        near = stage(cut.join(shared, "anchor_hash"), "text-pieces")
+        # Stored apart, so that Spark counts before it shuffles and can split a frequent anchor in the join.
+        cut = stage(pieces(level, length, gram).distinct(), "text-pieces")
+        counts = cut.groupBy("anchor_hash").agg(F.count("*").alias("pieces"))
+        shared = stage(counts.where("pieces > 1").select("anchor_hash"), "shared-anchors")
+        near = stage(cut.join(shared, "anchor_hash"), "near-pieces")
         alike = near.groupBy("anchor_hash", "piece_hash").agg(F.count("*").alias("copies"), F.min(F.struct(*_PIECE[:5])).alias("one"))
         alike = stage(alike, "distinct-pieces")
         repeated = near.join(alike.where("copies > 1").select("anchor_hash", "piece_hash"), ["anchor_hash", "piece_hash"], "left_semi")

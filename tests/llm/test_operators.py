@@ -207,10 +207,10 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark):
     rng = np.random.default_rng(6)
     rows = [(i, " ".join(rng.permutation((german if i % 2 else english).split())), "de" if i % 2 else "en") for i in range(60)]
     model = language.fit(spark.createDataFrame([*rows, (98, None, "en"), (99, "text", None)], "doc_id long, text string, lang string"))
-    texts = ["the dog jumps over the fox", "der hund springt über den fuchs", None, "", "12345 !!", "日本語の文章です"]
+    texts = ["the dog jumps over the fox", "der hund springt über den fuchs", None, "", "12345 !!", "½ ² ①", "日本語の文章です"]
     found = language.identify(documents(spark, texts), model).orderBy("doc_id").collect()
-    assert [r["language"] for r in found[:5]] == ["en", "de", "und", "und", "und"]
-    assert [r["is_rejected"] for r in found] == [False, False, True, True, True, True]
+    assert [r["language"] for r in found[:6]] == ["en", "de", "und", "und", "und", "und"]
+    assert [r["is_rejected"] for r in found] == [False, False, True, True, True, True, True]
     none = language.fit(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert {r["language"] for r in language.identify(documents(spark, texts), none).collect()} == {"und"}
 
