@@ -121,10 +121,10 @@ def test_top_k_matches_all_scores(spark, monkeypatch):
 
 
 def test_gradients_match_differences():
-    gru = recurrent.Gru(seed=1, classes=7, hidden=5)
+    gru = recurrent.Gru(seed=1, classes=7, hidden=5, places=3, single=3)
     gru.weights = {k: w.astype(float) + 0.1 for k, w in gru.weights.items()}
     rng = np.random.default_rng(1)
-    h, inputs, targets = rng.standard_normal((3, 5)), rng.integers(0, 7, (6, 3)), rng.integers(0, 7, (6, 3))
+    h, inputs, targets = rng.standard_normal((3, 5)), rng.integers(0, 21, (6, 3)), rng.integers(0, 21, (6, 3))
     _, grads, _ = gru.window(h, inputs, targets)
     for name, w in gru.weights.items():
         for at in list(np.ndindex(w.shape))[::4]:
@@ -136,6 +136,27 @@ def test_gradients_match_differences():
             assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, abs=1e-6)
 
 
+def test_state_chooses_words_within_a_class():
+    first = np.random.default_rng(4).integers(0, 2, 20_000)
+    codes = np.stack([first * 3 + 3, first + 10], axis=1).ravel()  # class 1 or 2, then place 1 or 2 of class 3
+    gru = recurrent.Gru(classes=4, hidden=8, places=3, single=3)
+    gru.train(codes, least_steps=400)
+    fitting, other = gru.score(np.array([3, 10, 6, 11, 3, 11, 6, 10]), np.array([0, 4, 8]))
+    assert fitting > other + 2
+
+
+def test_more_text_means_more_learners(spark, monkeypatch):
+    monkeypatch.setattr(recurrent, "LEARNER_TOKENS", 400)
+    monkeypatch.setattr(recurrent, "PIECE", 50)
+    monkeypatch.setattr(recurrent, "FAN_IN", 2)
+    rng = np.random.default_rng(5)
+    pairs = [" ".join(w for k in rng.integers(0, 9, 40) for w in (f"first{k}", f"second{k}")) for _ in range(160)]
+    model = recurrent.fit(documents(spark, pairs), train_share=0.5, least_tokens=0)  # about five learners
+    found = recurrent.score(documents(spark, pairs[:5] + [" ".join(pairs[0].split()[::-1])]), model).orderBy("doc_id").collect()
+    assert all(r["score"] > r["base_score"] + 10 for r in found[:5])
+    assert found[5]["score"] < found[0]["score"]
+
+
 def test_language_model_beats_word_frequencies(spark, monkeypatch):
     monkeypatch.setattr(recurrent, "FREQUENT", 70)  # so that the counts of other words are joined
     rng = np.random.default_rng(9)
@@ -152,13 +173,13 @@ def test_language_model_beats_word_frequencies(spark, monkeypatch):
         mine = words(text)
         assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(mine), sum(w in counts for w in mine))
         assert found[i]["base_score"] == pytest.approx(sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in mine))
-        classes = np.append(recurrent.word_classes(pa.array(mine[:-1], pa.large_string()), model.own), recurrent.END)
+        codes, named = model.vocabulary.encode(pa.array(mine[:-1], pa.large_string()))
         h, before, expected = np.zeros((1, recurrent.HIDDEN)), recurrent.END, 0.0
-        for word, c in zip(mine, classes):  # one word at a time
+        for word, c, own in zip(mine, [*codes, recurrent.END], [*named, True]):  # one word at a time
             h, _ = model.gru.step(h, np.array([before]))
-            expected += model.gru.log_probabilities(h, np.array([c]))[0][0] / np.log(10)
-            expected += np.log10((counts[word] + 0.5) / model.mass[c]) if word else 0.0
-            before = c
+            expected += model.gru.log_probabilities(h, np.array([c]))[0] / np.log(10)
+            expected += 0.0 if own else np.log10((counts[word] + 0.5) / model.mass[c])
+            before = c // recurrent.PLACES
         assert found[i]["score"] == pytest.approx(expected, rel=1e-4)
     assert all(found[i]["score"] > found[i]["base_score"] + 10 for i in range(30))
     empty = recurrent.fit(documents(spark, []))
