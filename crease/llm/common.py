@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """Rows of ``docs`` that meet ``condition`` on the columns that ``judge`` adds.
+
+    The columns of ``docs`` keep their values, also where ``judge`` uses the same names."""
+    return judge(docs.select(F.struct(*docs.columns).alias("row"), "text")).where(condition).select("row.*")
+
+
 def fold(id_col: str | Column, folds: int) -> Column:
     """Fold number of a row: CRC-32 of the id written as text, modulo ``folds``."""
     col = F.col(id_col) if isinstance(id_col, str) else id_col

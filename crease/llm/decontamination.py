@@ -12,8 +12,10 @@ through every window that can match, and the join removes the rest.
 
 A name is a capitalised word inside a sentence, or one that opens a sentence and
 is not an ordinary word: a word of the benchmark that benchmark and documents also
-write in lower case.  The rule looks at the word alone, so both sides always agree
-on it.  A unit is a unit word after a number.  Null and empty texts, and items shorter than a window, match nothing.
+write in lower case.  The benchmark's other words are names in any case, so that a
+copy in small letters or capitals keeps its template.  The rule looks at the word
+alone, so both sides always agree on it.  Numbers may be written in digits, with a
+unit joined to them, or as English words.  A unit is a unit word after a number.  Null and empty texts, and items shorter than a window, match nothing.
 Repeated rows of a document count once.
 """
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +41,12 @@ UNITS = frozenset(
     "ml l liter liters litre litres second seconds minute minutes hour hours day days week weeks month months year years "
     "percent % dollar dollars euro euros cent cents degree degrees mph kmh km/h watt watts volt volts".split()
 )
+NUMBER_WORDS = frozenset(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion".split()
+)
 LITERAL, NUMBER, UNIT, NAME = range(4)
-_NUMBER = re.compile(r"[-+$€£]?\d[\d.,:/]*%?")
+_NUMBER = re.compile(r"[-+$€£]?\d[\d.,:/]*(.*)")
 _PUNCTUATION = "\"'.,;:!?()[]{}<>|*_`~#=«»¿¡“”‘’…"
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the window hash
 RARELY = 0.05  # a word is a name if a smaller share of its uses is in lower case
@@ -51,8 +58,11 @@ def _describe(word: str) -> tuple[int, int, bool, bool]:
     core = word.strip(_PUNCTUATION)
     if not core:
         return 0, LITERAL, False, word[-1] in ".!?"
-    kind = NUMBER if _NUMBER.fullmatch(core) else UNIT if core.lower() in UNITS else LITERAL
-    return xxh64_intdigest(core.lower()) | 1, kind, len(core) > 1 and core[0].isupper() and core[1:].islower(), word[-1] in ".!?"
+    low = core.lower()
+    digits = _NUMBER.fullmatch(low)
+    is_number = digits and (not digits[1] or digits[1] in UNITS) or all(part in NUMBER_WORDS for part in low.split("-"))
+    kind = NUMBER if is_number else UNIT if low in UNITS else LITERAL
+    return xxh64_intdigest(low) | 1, kind, len(core) > 1 and core[0].isupper() and core[1:].islower(), word[-1] in ".!?"
 
 
 def case_counts(texts: DataFrame, among: pa.Array | None = None) -> DataFrame:
@@ -73,21 +83,31 @@ def case_counts(texts: DataFrame, among: pa.Array | None = None) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("n").alias("n"))
 
 
-def ordinary_words(docs: DataFrame, benchmark: DataFrame) -> np.ndarray:
-    """Hashes of the benchmark's words that are not rare in lower case; as many as the benchmark has words at most."""
+@dataclass
+class Case:
+    """Hashes of the benchmark's words: those that are not rare in lower case, and the others, which are names."""
+
+    ordinary: np.ndarray
+    names: np.ndarray
+
+
+def word_case(docs: DataFrame, benchmark: DataFrame) -> Case:
+    """Sort the benchmark's words by how benchmark and documents write them."""
     texts = [rows.select(F.col("text").cast("string").alias("text")) for rows in (docs, benchmark)]
     among = pa.array([r["word"] for r in case_counts(texts[1]).select("word").collect()], pa.string())
-    ordinary = case_counts(texts[0].union(texts[1]), among).where(F.col("lower") >= RARELY * F.col("n")).select("word").collect()
-    return np.array([xxh64_intdigest(r["word"]) | 1 for r in ordinary], dtype=np.uint64)
+    counted = case_counts(texts[0].union(texts[1]), among).where("length(word) > 1")
+    sorted_words = counted.select("word", (F.col("lower") >= RARELY * F.col("n")).alias("is_ordinary")).collect()
+    hashes = {kind: [xxh64_intdigest(r["word"]) | 1 for r in sorted_words if r["is_ordinary"] == kind] for kind in (True, False)}
+    return Case(np.array(hashes[True], dtype=np.uint64), np.array(hashes[False], dtype=np.uint64))
 
 
-def template(texts: Words, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template(texts: Words, case: Case) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template of each text: (word hashes with placeholders in place, values of the placeholders or 0, bounds).
 
-    Words whose hashes are in ``ordinary`` are no names where they open a sentence."""
+    Ordinary words are no names where they open a sentence."""
     described = [_describe(w) for w in texts.vocabulary.to_pylist()]
     hashes = np.array([d[0] for d in described], dtype=np.uint64)
-    common = np.isin(hashes, ordinary)[texts.codes]
+    common, named = np.isin(hashes, case.ordinary)[texts.codes], np.isin(hashes, case.names)[texts.codes]
     hashes = hashes[texts.codes]
     kinds = np.array([d[1] for d in described], dtype=np.uint8)[texts.codes]
     capital = np.array([d[2] for d in described], dtype=bool)[texts.codes]
@@ -99,7 +119,7 @@ def template(texts: Words, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray
     after_number = np.zeros(len(hashes), dtype=bool)
     after_number[1:] = kinds[:-1] == NUMBER
     kinds = np.where((kinds == UNIT) & ~after_number, LITERAL, kinds)
-    kinds = np.where((kinds == LITERAL) & capital & ~(opens & common), NAME, kinds)
+    kinds = np.where((kinds == LITERAL) & (named | capital & ~(opens & common)), NAME, kinds)
     real = hashes != 0
     bounds = np.concatenate([[0], np.cumsum(real)])[texts.bounds]
     hashes, kinds = hashes[real], kinds[real]
@@ -124,7 +144,7 @@ def windows(words: np.ndarray, values: np.ndarray, bounds: np.ndarray, size: int
     return starts, total[starts]
 
 
-def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, ordinary: np.ndarray, passes: np.ndarray | None = None) -> DataFrame:
+def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, case: Case, passes: np.ndarray | None = None) -> DataFrame:
     """(id, position, hash, slots, n_windows) of the template windows of ``rows``.
 
     ``slots`` holds the placeholder values of a window, 0 at literal words.
@@ -143,7 +163,7 @@ def template_windows(rows: DataFrame, id_col: str, text_col: str, size: int, ord
         for batch in batches:
             done = 0
             for texts in chunks(batch.column(1)):
-                words, values, bounds = template(split(texts, lower=False), ordinary)
+                words, values, bounds = template(split(texts, lower=False), case)
                 starts, hashes = windows(words, values, bounds, size)
                 owners = np.searchsorted(bounds, starts, "right") - 1
                 n_windows = np.bincount(owners, minlength=len(texts))
@@ -192,9 +212,9 @@ def find_leaks(
     slot_consistency (share of the item's placeholder values that correspond to
     one value; 1 without placeholders), first_word and last_word of the matched
     part, counted in words of the document."""
-    ordinary = ordinary_words(docs, benchmark)
-    items = stage(template_windows(benchmark, item_id, "text", window, ordinary), "benchmark-windows")
-    passing = template_windows(docs, doc_id, "text", window, ordinary, window_filter(items))
+    case = word_case(docs, benchmark)
+    items = stage(template_windows(benchmark, item_id, "text", window, case), "benchmark-windows")
+    passing = template_windows(docs, doc_id, "text", window, case, window_filter(items))
     mine = passing.select(F.col("id").alias(doc_id), "hash", F.col("position").alias("at"), F.col("slots").alias("values"))
     theirs = items.select(F.col("id").alias(item_id), "hash", "position", "slots", "n_windows")
     met = stage(mine.join(theirs, "hash").drop("hash"), "template-matches")
@@ -214,6 +234,9 @@ def find_leaks(
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = stage(find_leaks(docs, benchmark, **settings).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Rows are judged by their text, so null and repeated ids make no difference."""
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    leaked = stage(find_leaks(texts, benchmark, doc_id="text_key", **settings).select("text_key").distinct(), "leaked")
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["text_key"], "left_anti")

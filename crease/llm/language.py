@@ -6,7 +6,8 @@ that different kinds of text in one language need not share a mean.  A text gets
 the language of the centroid with the largest cosine.
 
 The distance decides on rejection: a text whose cosine to every centroid is
-below ``least_cosine`` resembles no known language.  Null texts and texts
+below ``least_cosine`` resembles no known language.  Short texts have few n-grams
+and lie farther from their own language too, so less is asked of them.  Null texts and texts
 without a letter get ``und`` and score 0, and count as rejected.  Equal texts
 get equal answers, and ties between languages go to the first by name.
 """
@@ -113,7 +114,8 @@ def fit(labelled: DataFrame, per_language: int = 500, centroids: int = 4) -> Cen
     likely = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(share * F.col("size") < 2 * per_language)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = likely.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
-    sample = stage(known.join(chosen.select("doc_id"), "doc_id", "left_semi"), "language-sample")
+    # At most per_language ids of each language, so the texts need not be shuffled.
+    sample = stage(known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"), "language-sample")
 
     def document_frequency(rows: pd.DataFrame) -> pd.DataFrame:
         seen = sum((ngram_counts(t.encode("utf-8", "replace")) > 0).astype(np.int64) for t in rows["text"])
@@ -135,9 +137,12 @@ def fit(labelled: DataFrame, per_language: int = 500, centroids: int = 4) -> Cen
     return Centroids([r["lang"] for r in fitted], np.stack([np.frombuffer(r["centroid"], dtype=np.float32) for r in fitted]), idf)
 
 
-def identify(docs: DataFrame, model: Centroids, least_cosine: float = 0.05, text_col: str = "text") -> DataFrame:
-    """``docs`` with language, language_score (cosine, 0 to 1) and is_rejected."""
+def identify(docs: DataFrame, model: Centroids, least_cosine: float = 0.1, text_col: str = "text") -> DataFrame:
+    """``docs`` with language, language_score (cosine, 0 to 1) and is_rejected.
+
+    Texts of 100 characters or more need ``least_cosine``, those of 50 or fewer half of it."""
     found = docs.withColumn("_found", model.predictor()(F.col(text_col)))
     language, score = F.col("_found.language"), F.col("_found.score")
-    rejected = (language == UNDETERMINED) | (score < least_cosine)
+    needed = least_cosine * F.least(F.greatest(F.length(text_col), F.lit(50)), F.lit(100)) / 100
+    rejected = (language == UNDETERMINED) | (score < needed)
     return found.withColumns({"language": language, "language_score": score, "is_rejected": rejected}).drop("_found")

@@ -105,11 +105,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
 def keep_one(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows without an id stay.  Of rows that repeat an id, one stays."""
-    found = stage(near_duplicates(docs, shingle, max_distance), "duplicates")
-    kept = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = stage(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").union(once)
-    return kept.select(*docs.columns)
+    Rows are told apart by id and text: different texts under one id are judged
+    apart, a row without an id stays only if its group has none with one, and of
+    equal rows one stays."""
+    text_key = F.xxhash64("text")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key.alias("text_key"))
+    found = stage(near_duplicates(docs.select(key.alias("key"), "text"), shingle, max_distance, id_col="key"), "duplicates")
+
+    def rows_in(keys: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"])
+
+    dropped = found.where("key <> component_id").select("key.doc_id", "key.text_key").distinct()
+    first = found.where("key = component_id").groupBy("key").count()
+    repeated = stage(first.where("count > 1").select("key.doc_id", "key.text_key"), "repeated")
+    kept = docs.join(dropped, rows_in(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, rows_in(repeated), "left_semi").groupBy("doc_id", text_key.alias("text_key"))
+    once = once.agg(F.first(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return kept.join(repeated, rows_in(repeated), "left_anti").union(once)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from crease.llm import components, decontamination, language, packing, sharding, simhash, toxicity
+from crease.llm.common import keep_rows
 
 DOCS = "doc_id long, text string, hash string, id int"  # extra columns whose names the operators use themselves
 
@@ -162,6 +163,34 @@ def test_names_that_open_sentences_may_change(spark):
     assert found[0] == found[1] == 1 and found[2] < 1 and 3 not in found
 
 
+def test_case_number_words_and_joined_units_may_change(spark):
+    speed = "A red train travels at 120km for 3 hours. A slower train travels at 80km for 5 hours. How far apart are they?"
+    apples = "Tom has three red apples. Tom eats two of them. How many apples does Tom have?"
+    items = spark.createDataFrame([(1, speed), (2, apples)], "item_id long, text string")
+    prose = "they asked how many of them had more red apples. a slower train travels far apart."
+    copies = [t for q in (speed, apples) for t in (q, q.lower(), q.upper())]
+    changed = [speed.replace("120km", "90km").replace("80km", "60km"), apples.replace("three", "nine").replace("two", "seven")]
+    found = decontamination.find_leaks(documents(spark, [prose, *copies, *changed]), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2), (7, 1), (8, 2)]
+
+
+def test_rows_are_judged_by_their_text(spark):
+    items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    rows = [(None, QUESTION), (None, "a clean text"), (3, QUESTION), (3, "another clean text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["text"] for r in decontamination.remove_leaks(docs, items).collect()} == {"a clean text", "another clean text"}
+    copies = [(None, "a b c d"), (None, "a b c d"), (5, "e f g h"), (None, "e f g h"), (5, "i j k l"), (6, "i j k l")]
+    kept = simhash.keep_one(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(5, "e f g h"), (5, "i j k l"), (None, "a b c d")]
+
+
+def test_kept_rows_keep_columns_that_share_a_name_with_a_result(spark):
+    docs = spark.createDataFrame([(1, "the dog", "mine", None), (2, None, "other", 3)], "doc_id long, text string, language string, row int")
+    model = language.Centroids(["en"], np.ones((1, language.DIMENSIONS)), np.ones(language.DIMENSIONS))
+    kept = keep_rows(docs, lambda rows: language.identify(rows, model), "not is_rejected")
+    assert [tuple(r) for r in kept.collect()] == [(1, "the dog", "mine", None)] and kept.columns == docs.columns
+
+
 def test_leaks_leave_clean_rows_and_columns(spark):
     items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
     docs = documents(spark, [QUESTION, "clean text", None, QUESTION])
@@ -224,3 +253,19 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert kept.columns == docs.columns
         assert 0.7 * docs.count() < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, f"{data_root}/odd").where(F.col("length") > 2048).count() == 0
+
+
+def test_texts_in_unknown_languages_are_rejected(spark):
+    model = language.fit(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")))
+    known = [
+        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience.",
+        "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt.",
+        "Tous les êtres humains naissent libres et égaux en dignité et en droits. Ils sont doués de raison et de conscience.",
+    ]
+    unknown = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+    ]
+    found = language.identify(documents(spark, known + unknown), model).orderBy("doc_id").collect()
+    assert [r["is_rejected"] for r in found] == [False] * 3 + [True] * 3
