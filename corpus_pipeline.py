@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.llm import decontamination, language, packing, simhash, toxicity
-from crease.llm.common import stage
+from crease.llm.common import keep_rows, stage
 from crease.llm.queries import learned_languages, learned_toxicity, tokenizer_path
 from crease.sources.tables import read_table
 
@@ -18,12 +18,13 @@ from crease.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar does not reject."""
     grammar = learned_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_documents(docs, grammar).where("not is_toxic").select(*docs.columns)
+    return keep_rows(docs, lambda rows: toxicity.score_documents(rows, grammar), "not is_toxic")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language."""
-    return language.identify(docs, learned_languages(docs)).where("not is_rejected").select(*docs.columns)
+    model = learned_languages(docs)
+    return keep_rows(docs, lambda rows: language.identify(rows, model), "not is_rejected")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
