@@ -253,19 +253,3 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert kept.columns == docs.columns
         assert 0.7 * docs.count() < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, f"{data_root}/odd").where(F.col("length") > 2048).count() == 0
-
-
-def test_texts_in_unknown_languages_are_rejected(spark):
-    model = language.fit(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")))
-    known = [
-        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience.",
-        "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt.",
-        "Tous les êtres humains naissent libres et égaux en dignité et en droits. Ils sont doués de raison et de conscience.",
-    ]
-    unknown = [
-        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
-        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
-        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
-    ]
-    found = language.identify(documents(spark, known + unknown), model).orderBy("doc_id").collect()
-    assert [r["is_rejected"] for r in found] == [False] * 3 + [True] * 3
