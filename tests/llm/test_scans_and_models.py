@@ -157,6 +157,13 @@ def test_more_text_means_more_learners(spark, monkeypatch):
     assert found[5]["score"] < found[0]["score"]
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(recurrent, "_learn", lambda gru, docs, vocabulary, tokens: read.append((docs.count(), tokens)))
+    model = recurrent.fit(documents(spark, [f"text{i} " * 400_000 for i in range(40)]))
+    assert read == [(40, model.tokens)]
+
+
 def test_language_model_beats_word_frequencies(spark, monkeypatch):
     monkeypatch.setattr(recurrent, "FREQUENT", 70)  # so that the counts of other words are joined
     rng = np.random.default_rng(9)
