@@ -1,8 +1,9 @@
 """Replaying the anomaly feed at each month's end, to see whether flagged changes of form lasted.
 
-A player's innings are dealt to every later month end at which the player was
-active.  Names and ids carry that date, so the ordinary career, form and scoring
-steps treat a player at two dates as two players, and one pass covers all months.
+Career values at a month's end are running sums over the months before it.  An innings
+is dealt only to the month ends at which it is among the player's recent ones, or among
+the next ones after a flag.  Names and ids carry that date, so the ordinary rating, form
+and scoring steps treat a player at two dates as two players, and one pass covers all months.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crease import config
 from crease.operators import anomaly, batting, bowling
+from crease.operators.careers import totals_on_days
 
 COLUMNS = [
     "as_of", "player", "player_id", "entity_type", "anomaly_type", "severity", "career_metric", "recent_metric", "sr_delta",
@@ -19,22 +21,44 @@ COLUMNS = [
 ]
 
 
+def _month_ends(dates: DataFrame, order) -> DataFrame:
+    """``dates`` with ``as_of``, the month's last day, on a player's last date of each month."""
+    month = F.last_day("match_date")
+    return dates.withColumn("as_of", F.when(~month.eqNullSafe(F.last_day(F.lead("match_date").over(order))), month))
+
+
 def _replay(innings: DataFrame, role: str, metric: str, tie_breakers: list[str], t: config.Thresholds) -> DataFrame:
     steps, scores = (batting, anomaly.batter_scores) if role == "batter" else (bowling, anomaly.bowler_scores)
-    name, id_col = role, f"{role}_id"
+    name, id_col = steps.PLAYER
     dated = innings.filter(F.col(name).isNotNull() & F.col("match_date").isNotNull())
-    active = dated.filter(F.col(id_col).isNotNull()).select(F.last_day("match_date").alias("as_of"), name, id_col).distinct()
-    known = dated.join(active.select("as_of", name).distinct(), name).filter("match_date <= as_of")
-    known = known.withColumns({c: F.concat(F.col("as_of").cast("string"), F.lit("|"), F.col(c)) for c in (name, id_col)})
-    feed = scores(steps.recent_form(known, t), steps.career_core(known, t), "", t).filter("anomaly_flag")
+    known = dated.filter(F.col(id_col).isNotNull())
+
+    def at_date(df: DataFrame, date: str) -> DataFrame:
+        return df.withColumns({c: F.concat(F.col(date).cast("string"), F.lit("|"), F.col(c)) for c in (name, id_col)})
+
+    months = known.withColumns({"since": F.last_day("match_date"), "until": F.lit(None).cast("date")})
+    career = steps.career_rates(at_date(totals_on_days(months, steps), "day"), t)
+
+    # A date is recent at the month ends that fall on it or on the name's next dates.
+    by_name = Window.partitionBy(name).orderBy("match_date")
+    dates = _month_ends(dated.select(name, "match_date").distinct(), by_name)
+    seen = dates.withColumn("as_of", F.collect_list("as_of").over(by_name.rowsBetween(0, t.recent_dates - 1)))
+    recent = dated.join(seen.withColumn("as_of", F.explode("as_of")), [name, "match_date"])
+    feed = scores(steps.recent_totals(at_date(recent, "as_of")), career, "", t).filter("anomaly_flag")
     flagged = feed.withColumns(
         {"as_of": F.substring("player", 1, 10).cast("date"), "player": F.expr("substring(player, 12)"), "player_id": F.expr("substring(player_id, 12)")}
     )
-    key = ["as_of", "player", "player_id"]
-    flagged = flagged.join(active.toDF(*key), key, "left_semi")
 
-    rows = innings.select(F.col(name).alias("player"), F.col(id_col).alias("player_id"), "match_date", "match_id", "innings_number", metric, "dot_pct", *tie_breakers)
-    later = flagged.select(*key).join(rows, ["player", "player_id"]).filter("match_date > as_of")
+    # Innings follow a month end if fewer than ``rolling_rows`` lie between; whole dates first, then the rows of the last one.
+    key = ["as_of", "player", "player_id"]
+    rows = known.select(F.col(name).alias("player"), F.col(id_col).alias("player_id"), "match_date", "match_id", "innings_number", metric, "dot_pct", *tie_breakers)
+    by_player = Window.partitionBy("player", "player_id").orderBy("match_date")
+    dates = _month_ends(rows.groupBy("player", "player_id", "match_date").agg(F.count("*").alias("_rows")), by_player)
+    dates = dates.withColumn("_upto", F.sum("_rows").over(by_player.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    end = F.when(F.col("as_of").isNotNull(), F.struct("as_of", "_upto"))
+    before = dates.withColumn("_ends", F.collect_list(end).over(by_player.rowsBetween(-t.rolling_rows, -1))).withColumn("_end", F.explode("_ends"))
+    before = before.filter(F.col("_upto") - F.col("_rows") - F.col("_end._upto") < t.rolling_rows).select("player", "player_id", "match_date", "_end.as_of")
+    later = rows.join(before.join(flagged.select(*key), key, "left_semi"), ["player", "player_id", "match_date"])
     order = Window.partitionBy(*key).orderBy(*batting.form_order("player", tie_breakers))
     following = later.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= t.rolling_rows).groupBy(*key)
     following = following.agg(F.count("*").alias("next_innings"), F.avg(metric).alias("next_metric"), F.avg("dot_pct").alias("next_dot_pct"))
