@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from crease import config
 from crease.operators import batting, bowling, silver
+from crease.operators.careers import totals_on_days
+from crease.operators.ordering import latest_rows
 from crease.plans.gold import Gold
 from crease.plans.refresh import listed_files
 from crease.sources import documents, sinks
@@ -118,13 +120,25 @@ def _advanced(state: DataFrame, old: DataFrame, first_day, role: str, steps, t:
 
     keyed = state.withColumn("key", key(name, id_col))
     days = keyed.select("key", F.explode(F.array("since", "until")).alias("day")).filter(F.col("day") >= F.lit(first_day)).distinct()
-
-    # Ids and names carry the day, so the career step treats a player on two days as two players.
-    on_day = keyed.join(days, "key").filter((F.col("since").isNull() | (F.col("since") <= F.col("day"))) & (F.col("until").isNull() | (F.col("until") > F.col("day"))))
-    tag = F.concat(F.col("day").cast("string"), F.lit("|"))
-    no_name = F.concat(tag, F.when(name.isNull(), "-").otherwise(F.concat(F.lit("+"), name)))
-    on_day = on_day.withColumns({role: F.when(id_col.isNull(), no_name).otherwise(name), f"{role}_id": F.concat(tag, id_col)})
-    careers = career_values(steps.career_core(on_day.drop("key", "day", "since", "until"), t), role)
+    changed = keyed.join(days.select("key").distinct(), "key", "left_semi")
+
+    # Ids and names carry the day, so the career steps treat a player on two days as two players.
+    def on_day(df: DataFrame) -> DataFrame:
+        tag = F.concat(F.col("day").cast("string"), F.lit("|"))
+        no_name = F.concat(tag, F.when(name.isNull(), "-").otherwise(F.concat(F.lit("+"), name)))
+        return df.withColumns({role: F.when(id_col.isNull(), no_name).otherwise(name), f"{role}_id": F.concat(tag, id_col)})
+
+    looked_at = changed.select("key", *steps.PLAYER).distinct().join(days, "key").drop("key")
+    totals = totals_on_days(changed, steps, looked_at).filter(F.col("day") >= F.lit(first_day))
+
+    # Of the innings that always counted, only the latest can be part of a player's form on any day.
+    with_id = changed.filter(id_col.isNotNull())
+    always = F.col("since").isNull() & F.col("until").isNull()
+    candidates = latest_rows(with_id.filter(always), f"{role}_id", batting.latest_order(role, steps.TIE_BREAKERS), t.rolling_rows).drop("_n")
+    dated = candidates.unionByName(with_id.filter(~always)).join(days, "key")
+    valid = dated.filter((F.col("since").isNull() | (F.col("since") <= F.col("day"))) & (F.col("until").isNull() | (F.col("until") > F.col("day"))))
+    careers = steps.with_form(steps.career_rates(on_day(totals), t), steps.current_form(on_day(valid), t), t)
+    careers = career_values(careers, role)
     tagged = F.coalesce("player_id", "player")
     plain = F.when(F.col("player_id").isNotNull(), F.col("player")).when(F.substring("player", 12, 1) == "+", F.substring("player", 13, 1 << 30))
     careers = careers.withColumns({"day": F.left(tagged, F.lit(10)).cast("date"), "player": plain, "player_id": _untagged("player_id")})
